@@ -170,12 +170,12 @@ _WHOLE = ("BIGINT", "INT", "SMALLINT", "TINYINT")
 
 
 def _split_top(s: str) -> list[str]:
-    """Split ``s`` on commas that are not nested inside ``<...>``."""
+    """Split ``s`` on commas that are not nested inside ``<...>`` or ``(...)``."""
     parts, depth, cur = [], 0, []
     for ch in s:
-        if ch == "<":
+        if ch in "<(":
             depth += 1
-        elif ch == ">":
+        elif ch in ">)":
             depth -= 1
         if ch == "," and depth == 0:
             parts.append("".join(cur).strip())
