@@ -16,7 +16,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from skyledger.operators import documents as docs_ops
 from skyledger.operators.dimensional import global_row_number
-from skyledger.operators.series import EPOCH_NTZ, ntz_seconds
+from skyledger.operators.series import epoch_ntz, ntz_seconds
 from skyledger.operators.sinks import conform
 from skyledger.plans.weather import TEXT_LIMITS, WEATHER_DATA_DDL
 
@@ -148,7 +148,7 @@ def stream_hourly_averages(spark: SparkSession, landing: str, target_path: str,
               .agg(F.count(F.lit(1)).alias("readings"), F.avg("temperature_c").alias("avg_temp_c"),
                    F.avg("humidity").alias("avg_humidity"))
               .select("location_id",
-                      F.timestamp_add("SECOND", F.unix_seconds(F.col("_w.start")), EPOCH_NTZ)
+                      F.timestamp_add("SECOND", F.unix_seconds(F.col("_w.start")), epoch_ntz())
                       .alias("hour_start"),
                       "readings", "avg_temp_c", "avg_humidity"))
     return (hourly.writeStream.outputMode("append").format("parquet")
