@@ -8,7 +8,7 @@ an explicit JSON ``null`` (a variant null), which strict loaders need.
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
@@ -17,6 +17,16 @@ def parse_document(body: Column) -> Column:
     return F.try_parse_json(body)
 
 
+def with_parsed(df: DataFrame, body: str = "body", name: str = "_doc") -> DataFrame:
+    """Add the parsed document as column ``name``, computed once per row.
+
+    The parse sits under a one-element generator, so filters on fields of
+    the document cannot be pushed below it (pushing them would repeat the
+    parse for every field the filter reads).
+    """
+    return df.select("*", F.explode(F.array(parse_document(F.col(body)))).alias(name))
+
+
 def _path(*steps: str | int) -> str:
     out = "$"
     for s in steps:

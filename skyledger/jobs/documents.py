@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from skyledger.functions.json import extract_path as path_lookup
-from skyledger.functions.json import json_value, parse_document
+from skyledger.functions.json import json_value, with_parsed
 from skyledger.functions.times import parse_local_time as parse_time
 from skyledger.operators import documents as docs_ops
 from skyledger.operators.series import next_in_group
@@ -89,9 +89,7 @@ def schema_drift_keys(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def parse_json(spark: SparkSession, data_dir: str) -> DataFrame:
     """Location fields parsed from every status-200 history body."""
-    doc = parse_document(F.col("body"))
-    return (_history(spark, data_dir).where(F.col("status") == 200)
-            .withColumn("_doc", doc)
+    return (with_parsed(_history(spark, data_dir).where(F.col("status") == 200))
             .select("doc_id", F.col("_doc").isNotNull().alias("ok"),
                     json_value(F.col("_doc"), "string", "location", "name").alias("name"),
                     json_value(F.col("_doc"), "string", "location", "country").alias("country"),
@@ -103,8 +101,7 @@ def extract_path(spark: SparkSession, data_dir: str) -> DataFrame:
     """Presence and value of the first hour's temperature in each valid history body."""
     present, value = path_lookup(F.col("_doc"), "forecast", "forecastday", 0, "hour", 0,
                                  "temp_c", dtype="double")
-    return (_history(spark, data_dir).where(F.col("status") == 200)
-            .withColumn("_doc", parse_document(F.col("body")))
+    return (with_parsed(_history(spark, data_dir).where(F.col("status") == 200))
             .where(F.col("_doc").isNotNull())
             .select("doc_id", present.alias("present"), value.alias("value")))
 
@@ -112,8 +109,7 @@ def extract_path(spark: SparkSession, data_dir: str) -> DataFrame:
 def parse_local_time(spark: SparkSession, data_dir: str) -> DataFrame:
     """Both local times of every valid current reading, parsed or NULL."""
     doc = F.col("_doc")
-    return (_current(spark, data_dir).where(F.col("status") == 200)
-            .withColumn("_doc", parse_document(F.col("body")))
+    return (with_parsed(_current(spark, data_dir).where(F.col("status") == 200))
             .where(doc.isNotNull())
             .select("doc_id",
                     parse_time(json_value(doc, "string", "location", "localtime")).alias("localtime"),

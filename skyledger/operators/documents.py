@@ -13,7 +13,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from skyledger.functions.json import json_has, json_path, json_value, parse_document
+from skyledger.functions.json import json_has, json_path, json_value, with_parsed
 from skyledger.functions.times import parse_local_time
 from skyledger.plans.weather import (
     AIR_QUALITY_FIELDS,
@@ -52,7 +52,7 @@ def with_history_checks(docs: DataFrame, body: str = "body", status: str = "stat
     status, malformed_json, missing_location_key, no_forecastday,
     missing_hour_key.  ``hours`` is the first day's hour count when accepted.
     """
-    parsed = docs.withColumn(_DOC, parse_document(F.col(body)))
+    parsed = with_parsed(docs, body, _DOC)
     doc = F.col(_DOC)
     location_ok = _all([json_has(doc, "location", *p) for _, p, _ in LOCATION_FIELDS])
     days = F.try_variant_get(doc, json_path("forecast", "forecastday"), "array<variant>")
@@ -120,7 +120,7 @@ def with_current_checks(docs: DataFrame, air_quality: bool = True,
     eight of its keys; an absent one gives NULL columns.
     Reasons in order: status, malformed_json, missing_key, bad_time.
     """
-    parsed = docs.withColumn(_DOC, parse_document(F.col(body)))
+    parsed = with_parsed(docs, body, _DOC)
     doc = F.col(_DOC)
     keys = [json_has(doc, "location", *p) for _, p, _ in CURRENT_LOCATION_FIELDS]
     keys += [json_has(doc, "current", *p) for _, p, _ in CURRENT_FIELDS]
@@ -213,10 +213,8 @@ def variant_leaves(schema: str, prefix: tuple[str, ...] = ()) -> list[tuple[tupl
 
 def with_records(docs: DataFrame, record_path: tuple, keep: list[str]) -> DataFrame:
     """Valid documents (status 200, parsable) exploded to one row per record."""
-    doc = parse_document(F.col("body"))
-    records = F.try_variant_get(doc, json_path(*record_path), "array<variant>")
-    return (docs.where(F.col("status") == 200)
-            .withColumn(_DOC, doc)
+    records = F.try_variant_get(F.col(_DOC), json_path(*record_path), "array<variant>")
+    return (with_parsed(docs.where(F.col("status") == 200), "body", _DOC)
             .where(F.col(_DOC).isNotNull())
             .select(*keep, _DOC, F.explode(records).alias("_rec")))
 

@@ -14,7 +14,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from skyledger.functions.json import json_has, json_path
+from skyledger.functions.json import json_has, json_path, with_parsed
 from skyledger.operators import documents as docs_ops
 from skyledger.operators.sinks import append_table, materialize_table, table_exists
 from skyledger.plans import star
@@ -108,7 +108,7 @@ def with_generic_checks(history_docs: DataFrame) -> DataFrame:
               .when(doc.isNull(), F.lit("malformed_json"))
               .when(~json_has(doc, "location"), F.lit("missing_location"))
               .when(F.coalesce(F.size(days), F.lit(-1)) <= 0, F.lit("no_forecastday")))
-    return (history_docs.withColumn("_doc", F.try_parse_json("body"))
+    return (with_parsed(history_docs, "body", "_doc")
             .withColumn("reason", reason)
             .withColumn("accepted", F.col("reason").isNull()))
 
