@@ -2,8 +2,9 @@
 
 Dense numbering (``global_row_number``) never funnels rows through a single
 partition: rows are range-partitioned on the full sort order, each partition
-is sorted locally, and a per-partition count (one row per partition, so its
-size is bounded by the partition count) supplies each partition's offset.
+is sorted locally and checkpointed once, and a per-partition count (one row
+per partition, so its size is bounded by the partition count) supplies each
+partition's offset.
 """
 
 from __future__ import annotations
@@ -13,6 +14,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from skyledger.session import use_shared_checkpoint_dir
+
 _LOCAL_BITS = 33  # monotonically_increasing_id keeps the row index in its low 33 bits
 
 
@@ -44,10 +47,15 @@ def global_row_number(df: DataFrame, order: Sequence[Column], name: str = "rn",
     """
     cols = df.columns
     ranged = df.repartitionByRange(*order).sortWithinPartitions(*order)
+    # Range bounds are sampled with a per-run seed, so the partitioning must be
+    # computed once: the tagged rows are checkpointed to the shared folder and
+    # both the counts and the numbering read that one copy.
+    use_shared_checkpoint_dir(df.sparkSession)
     tagged = (
         ranged.withColumn("_mid", F.monotonically_increasing_id())
         .withColumn("_part", F.shiftright(F.col("_mid"), _LOCAL_BITS))
         .withColumn("_local", F.col("_mid").bitwiseAND((1 << _LOCAL_BITS) - 1))
+        .checkpoint(eager=True)
     )
     counts = tagged.groupBy("_part").agg(F.count(F.lit(1)).alias("_n"))
     before = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)

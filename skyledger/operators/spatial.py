@@ -12,6 +12,8 @@ import math
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from skyledger.session import use_shared_checkpoint_dir
+
 EARTH_RADIUS_KM = 6371.0
 
 
@@ -96,6 +98,7 @@ def link_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = 64) ->
     the smallest label among itself and its neighbours; rounds stop when no
     label changes.  Each round's labels are checkpointed to cut lineage.
     """
+    use_shared_checkpoint_dir(nodes.sparkSession)
     both = edges.select("src", "dst").unionByName(
         edges.select(F.col("dst").alias("src"), F.col("src").alias("dst"))).distinct()
     labels = nodes.select("node", "label").checkpoint()
