@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from skyledger.llm import quality, secrets, url_rules
+from skyledger.llm import decontaminate, language, licenses, packing, quality, secrets, toxicity, url_rules, warc
+from skyledger.llm import near_duplicates as groups
 from skyledger.sources.tables import read_table
 
 #: Sites by host and path; a site rule outranks every pattern rule.
@@ -39,3 +40,66 @@ def text_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     cleaned = quality.clean_lines(read_table(spark, data_dir, "documents").select("doc_id", "text"))
     return cleaned.select("doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words",
                           "base_failed", "kept", "removed_share")
+
+
+def _fold(column: str, folds: int):
+    """A stable fold of each row by its id, to hold some out from learning."""
+    return F.crc32(F.col(column).cast("string")) % folds
+
+
+def text_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Toxicity of each document; every fifth is held out from learning."""
+    docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
+    labels = read_table(spark, data_dir, "labels").select("doc_id", "toxic").where(_fold("doc_id", 5) != 0)
+    model = toxicity.learn_toxicity(docs.join(labels, "doc_id"))
+    score = F.col("score")
+    held_out = F.coalesce(_fold("doc_id", 5) == 0, F.lit(False))
+    return toxicity.score_toxicity(docs, model).select(
+        "doc_id", held_out.alias("held_out"), score, (score >= 0.5).cast("int").alias("predicted"))
+
+
+def text_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Main language of each document; every fourth is held out from learning."""
+    docs = read_table(spark, data_dir, "documents").select("doc_id", "text", "lang")
+    model = language.learn_languages(docs.where(_fold("doc_id", 4) != 2))
+    held_out = F.coalesce(_fold("doc_id", 4) == 2, F.lit(False))
+    labelled = language.label_languages(docs.select("doc_id", "text"), model)
+    return labelled.select("doc_id", held_out.alias("held_out"), "lang_pred", "score", F.size("lang_spans").alias("n_spans"))
+
+
+def benchmark_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which documents hold passages of benchmark items, and of which."""
+    docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
+    found = decontaminate.find_passages(docs, read_table(spark, data_dir, "benchmark"))
+    return found.select("doc_id", "n_words", "n_hit", F.size("items").cast("long").alias("n_items"),
+                        F.sha2(F.array_join(F.array_sort("items"), ","), 256).alias("items_sha256"),
+                        (F.col("n_hit") > 0).alias("contaminated"))
+
+
+def license_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The licence that each document is most clearly under, and all others found in it."""
+    found = licenses.find_licenses(read_table(spark, data_dir, "documents").select("doc_id", "text"))
+    best = F.get("licenses", F.lit(0))
+    return found.select("doc_id", best["license"].alias("license"), best["dice"].alias("dice"), F.size("licenses").alias("n_licenses"),
+                        F.array_join(F.transform("licenses", lambda x: x["license"]), ",").alias("licenses"))
+
+
+def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What the archives say of each page once all pages are written and read back."""
+    pages = read_table(spark, data_dir, "pages").select("page_id", "url", "html")
+    kind = pages.schema["page_id"].dataType
+    read = warc.read_archives(warc.write_archives(pages, warc.new_folder(spark)))
+    return read.select(F.col("page_id").cast(kind), "payload_bytes", "payload_digest", "record_type",
+                       F.col("refers_to").cast(kind))
+
+
+def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The class of copies that each document belongs to."""
+    return groups.group_copies(read_table(spark, data_dir, "documents").select("doc_id", "text"))
+
+
+def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where each piece of each document lies in the training sequences."""
+    docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
+    pieces = packing.token_pieces(docs, packing.vocabulary_path()).withColumnRenamed("id", "doc_id")
+    return packing.pack_pieces(pieces)
