@@ -16,8 +16,7 @@ from skyledger.sources.tables import read_table
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents that read as toxic, by a classifier learnt from the labelled ones among them."""
-    labels = read_table(spark, sf_dir, "labels").select("doc_id", "toxic").dropDuplicates(["doc_id"])
-    model = toxicity.learn_toxicity(docs.select("doc_id", "text").join(labels, "doc_id"))
+    model = toxicity.learn_toxicity(docs, read_table(spark, sf_dir, "labels"))
     scored = toxicity.score_toxicity(docs, model, score="_toxicity")
     return scored.where("_toxicity < 0.5").select(*(F.col(f"`{c}`") for c in docs.columns))
 

@@ -69,28 +69,32 @@ def _words(text: Column) -> Column:
     return F.array_distinct(F.regexp_extract_all(F.lower(text), F.lit(WORD), F.lit(0)))
 
 
-def learn_toxicity(labelled: DataFrame, text: str = "text", label: str = "toxic", most_rows: int = 60_000,
-                   most_words: int = 4_000, least_texts: int = 5, least_z: float = 4.0) -> ToxicityModel:
-    """Learn from rows whose ``label`` is 1 (confirmed toxic), 0 or null.
-
-    At most about ``most_rows`` rows are used, picked by a hash of their text.
-    The words counted are those in ``least_texts`` toxic texts or more whose
-    share among toxic texts exceeds that among all by ``least_z`` standard
-    errors, ``most_words`` at most.  The class prior is the toxic share of the
-    rows with a label; nothing else is learnt from a 0.  With no toxic row
-    every text gets a score near 0.
+def learn_toxicity(docs: DataFrame, labels: DataFrame, id_column: str = "doc_id", text: str = "text",
+                   label: str = "toxic", most_rows: int = 60_000, most_words: int = 4_000, least_texts: int = 5,
+                   least_z: float = 4.0) -> ToxicityModel:
+    """Learn from the documents that have a row in ``labels`` whose ``label`` is 1 (confirmed toxic) or 0.
+
+    A document labelled more than once is toxic if any label says so.  About
+    ``most_rows`` of the labels are used at most, picked by a hash of their id,
+    which bounds what is broadcast and what the driver fits.  The words counted
+    are those in ``least_texts`` toxic texts or more whose share among toxic
+    texts exceeds that among all by ``least_z`` standard errors, ``most_words``
+    at most.  The class prior is the toxic share of the labels; nothing else is
+    learnt from a 0.  With no toxic row every text gets a score near 0.
     """
-    rows = labelled.select(F.col(f"`{text}`").alias("text"), F.coalesce(F.col(f"`{label}`") == 1, F.lit(False)).alias("toxic"),
-                           F.col(f"`{label}`").isNotNull().alias("known"))
-    n, toxic, known = rows.agg(F.count("*"), F.count_if("toxic"), F.count_if("known")).first()
+    known = (labels.select(F.col(f"`{id_column}`").alias("id"), (F.col(f"`{label}`") == 1).alias("toxic")).dropna()
+             .groupBy("id").agg(F.bool_or("toxic").alias("toxic")))
+    share = min(1.0, most_rows / max(known.count(), 1))
+    picked = known.where(F.pmod(F.xxhash64("id"), F.lit(1_000_003)) < F.lit(share * 1_000_003))
+    n, toxic = picked.agg(F.count("*"), F.count_if("toxic")).first()
     if not toxic:
         return ToxicityModel({}, -10.0)
-    share = min(1.0, most_rows / n)
-    sample = rows.where(F.pmod(F.xxhash64("text"), F.lit(1_000_003)) < F.lit(share * 1_000_003))
+    sample = (docs.select(F.col(f"`{id_column}`").alias("id"), F.col(f"`{text}`").alias("text"))
+              .join(F.broadcast(picked), "id").select("toxic", "text"))
     words = sample.select("toxic", F.explode(_words(F.col("text"))).alias("word"))
     stats = words.groupBy("word").agg(F.count_if("toxic").alias("k"), F.count("*").alias("m"))
-    rate = F.col("m") / F.lit(n * share)
-    z = (F.col("k") / F.lit(toxic * share) - rate) / F.sqrt(rate / F.lit(toxic * share))
+    rate = F.col("m") / F.lit(n)
+    z = (F.col("k") / F.lit(toxic) - rate) / F.sqrt(rate / F.lit(toxic))
     telling = stats.where(F.col("k") >= least_texts).withColumn("z", z).where(F.col("z") >= least_z)
     chosen = [r.word for r in telling.orderBy(F.desc("z"), "word").limit(most_words).collect()]
     # each row of the sample becomes the numbers of its few telling words
@@ -100,7 +104,7 @@ def learn_toxicity(labelled: DataFrame, text: str = "text", label: str = "toxic"
     lists = texts["words"].to_pylist()
     at = np.repeat(np.arange(len(lists)), [len(x or ()) for x in lists])
     found = np.array([number[w] for x in lists for w in x or ()], int)
-    prior = min(max(toxic / known, 1e-4), 0.9)
+    prior = min(max(toxic / n, 1e-4), 0.9)
     weights, bias = fit_nonnegative_pu(at, found, np.array(texts["toxic"].to_pylist(), bool), len(chosen), prior)
     return ToxicityModel({w.encode(): float(x) for w, x in zip(chosen, weights)}, bias)
 
