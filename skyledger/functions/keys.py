@@ -12,20 +12,21 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-# Doubles whose magnitude lies in this range print exactly through decimal(38,18).
-_PLAIN_MAX = 1e20
+_SCIENTIFIC = r"^-?(\d)\.(\d+)E(-?\d+)$"
 
 
 def plain_number_text(c: Column) -> Column:
-    """Print a double in plain decimal: no exponent, no trailing zeros."""
-    as_decimal = c.try_cast(T.DecimalType(38, 18)).cast("string")
-    plain = F.regexp_replace(as_decimal, r"\.?0+$", "")
-    plain = F.when(plain == "", F.lit("0")).otherwise(plain)
-    return (
-        F.when(c.isNull(), F.lit(None).cast("string"))
-        .when(F.isnan(c) | (F.abs(c) >= _PLAIN_MAX) | as_decimal.isNull(), c.cast("string"))
-        .otherwise(plain)
-    )
+    """Print a double in plain decimal: no exponent, no trailing zeros, every digit kept."""
+    text = c.cast("string")
+    mantissa = F.regexp_replace(F.concat(F.regexp_extract(text, _SCIENTIFIC, 1), F.regexp_extract(text, _SCIENTIFIC, 2)), "0+$", "")
+    exponent = F.regexp_extract(text, _SCIENTIFIC, 3).try_cast("int")
+    large = F.concat(F.rpad(F.substring(mantissa, F.lit(1), exponent + 1), exponent + 1, F.lit("0")), F.lit("."),
+                     F.substring(mantissa, exponent + 2, F.length(mantissa)))
+    small = F.concat(F.lit("0."), F.repeat(F.lit("0"), -exponent - 1), mantissa)
+    spread = F.concat(F.when(c < 0, F.lit("-")).otherwise(F.lit("")), F.when(exponent >= 0, large).otherwise(small))
+    plain = F.regexp_replace(F.when(text.rlike(_SCIENTIFIC), spread).otherwise(text), r"(\.\d*?)0+$", "$1")
+    plain = F.regexp_replace(plain, r"\.$", "")
+    return F.when(c == 0, F.lit("0")).when(F.isnan(c) | c.isin(float("inf"), float("-inf")), text).otherwise(plain)
 
 
 def value_text(c: Column, dtype: T.DataType) -> Column:

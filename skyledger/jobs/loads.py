@@ -51,15 +51,16 @@ def missing_backfill_days(spark: SparkSession, data_dir: str,
                           as_of: dt.date | None = None) -> DataFrame:
     """Backfill requests (D-7..D-1) without an accepted document."""
     locations, docs = _inputs(spark, data_dir)
-    wanted = loads.backfill_requests(locations, _as_of(docs, as_of))
-    return loads.missing_days(docs_ops.with_history_checks(docs), wanted)
+    day = _as_of(docs, as_of)
+    wanted = loads.backfill_requests(locations, day)
+    return loads.missing_days(docs_ops.with_history_checks(loads.requested(docs, wanted, day)), wanted)
 
 
 def _load(spark: SparkSession, data_dir: str, as_of: dt.date | None, backfill: bool) -> DataFrame:
     locations, docs = _inputs(spark, data_dir)
     day = _as_of(docs, as_of)
     wanted = loads.backfill_requests(locations, day) if backfill else loads.daily_requests(locations, day)
-    checked = docs_ops.with_history_checks(docs)
+    checked = docs_ops.with_history_checks(loads.requested(docs, wanted, day))
     quarantine(docs_ops.rejected(checked), f"{shared_dir(spark)}/quarantine/history_docs")
     rows = loads.load_rows(checked, wanted)
     target = _fresh_target(spark, "weather_daily")
@@ -92,9 +93,11 @@ def history_daily_load(spark: SparkSession, data_dir: str, as_of: dt.date | None
     """Explicit 41-column history load into a target (first run: backfill)."""
     locations, docs = _inputs(spark, data_dir)
     target = target or _fresh_target(spark, "weather_daily")
-    checked = docs_ops.with_history_checks(docs)
-    quarantine(docs_ops.rejected(checked), f"{shared_dir(spark)}/quarantine/history_docs")
-    _, rows = loads.history_daily_load(spark, locations, docs, _as_of(docs, as_of), target)
+    day = _as_of(docs, as_of)
+    _, wanted = loads.choose_requests(spark, locations, day, target)
+    quarantine(docs_ops.rejected(docs_ops.with_history_checks(loads.requested(docs, wanted, day))),
+               f"{shared_dir(spark)}/quarantine/history_docs")
+    _, rows = loads.history_daily_load(spark, locations, docs, day, target)
     return rows.select(*RAW_HOURLY_COLUMNS)
 
 
@@ -103,10 +106,12 @@ def history_generic_load(spark: SparkSession, data_dir: str, as_of: dt.date | No
     """Schema-agnostic history load into a target (first run: backfill)."""
     locations, docs = _inputs(spark, data_dir)
     target = target or _fresh_target(spark, "weather_daily_generic")
-    checked = loads.with_generic_checks(docs)
+    day = _as_of(docs, as_of)
+    _, wanted = loads.choose_requests(spark, locations, day, target)
+    checked = loads.with_generic_checks(loads.requested(docs, wanted, day))
     quarantine(checked.where(~F.col("accepted")).select("doc_id", "reason"),
                f"{shared_dir(spark)}/quarantine/history_docs_generic")
-    _, rows = loads.history_generic_load(spark, locations, docs, _as_of(docs, as_of), target)
+    _, rows = loads.history_generic_load(spark, locations, docs, day, target)
     return rows.drop(*loads.REQUEST)
 
 

@@ -17,7 +17,7 @@ def _readings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _star(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
-    return star.star(_raw(spark, data_dir))
+    return star.star(_raw(spark, data_dir), numbered=False)
 
 
 def daily_district_summary(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -36,12 +36,19 @@ def quarantine(df: DataFrame, path: str) -> None:
     df.write.mode("append").parquet(path)
 
 
+def loses_digits(source: T.DataType, target: T.DataType) -> bool:
+    """Whether a cast between these number types could round a value."""
+    fractional = isinstance(source, (T.FractionalType, T.DecimalType))
+    return source != target and fractional and isinstance(target, (T.IntegralType, T.DecimalType))
+
+
 def conform(df: DataFrame, schema: T.StructType, strict_text: dict[str, int] | None = None) -> DataFrame:
     """Select the target's columns by name and cast to its types.
 
     Omitted columns become NULL; a column the target lacks raises.  Casts
-    are ANSI (a bad value fails the job) and text longer than its limit in
-    ``strict_text`` fails the job.
+    are ANSI (a bad value fails the job).  A number that the target's type
+    can't hold exactly fails the job, as does text longer than its limit in
+    ``strict_text``.
     """
     target = {f.name for f in schema.fields}
     unknown = [c for c in df.columns if c not in target]
@@ -51,6 +58,10 @@ def conform(df: DataFrame, schema: T.StructType, strict_text: dict[str, int] | N
     for f in schema.fields:
         source = F.col(f.name) if f.name in df.columns else F.lit(None)
         value = source.cast(f.dataType)
+        if f.name in df.columns and loses_digits(df.schema[f.name].dataType, f.dataType):
+            kept = value.cast(df.schema[f.name].dataType).eqNullSafe(source)
+            value = F.when(kept, value).otherwise(F.raise_error(F.concat(
+                F.lit(f"{f.name} can't be stored as {f.dataType.simpleString()}: "), source.cast("string"))))
         limit = (strict_text or {}).get(f.name)
         if limit is not None:
             value = F.when(F.length(value) > limit, F.raise_error(
@@ -86,18 +97,26 @@ def insert_typed(spark: SparkSession, df: DataFrame, name: str,
 def replace_table(spark: SparkSession, df: DataFrame, name: str) -> None:
     """Full load: replace rows and schema of ``name`` with ``df``.
 
-    The new data is written under a temporary name first; the old table is
-    dropped only after that succeeded.
+    The new data is written under a temporary name first.  The old table is
+    then renamed aside, and only dropped once the new one bears its name; if
+    that fails, the old table gets its name back.
     """
     db, _, table = name.rpartition(".")
-    staging = f"{db + '.' if db else ''}_{table}_new_{uuid.uuid4().hex[:8]}"
+    run = uuid.uuid4().hex[:8]
+    staging, aside = (f"{db + '.' if db else ''}_{table}_{kind}_{run}" for kind in ("new", "old"))
     df.write.format("parquet").saveAsTable(staging)
+    replaced = table_exists(spark, name)
     try:
-        spark.sql(f"DROP TABLE IF EXISTS {name}")
+        if replaced:
+            spark.sql(f"ALTER TABLE {name} RENAME TO {aside}")
         spark.sql(f"ALTER TABLE {staging} RENAME TO {name}")
     except Exception:
+        if replaced and table_exists(spark, aside):
+            spark.sql(f"ALTER TABLE {aside} RENAME TO {name}")
         spark.sql(f"DROP TABLE IF EXISTS {staging}")
         raise
+    if replaced:
+        spark.sql(f"DROP TABLE {aside}")
 
 
 def materialize_view(spark: SparkSession, name: str, df: DataFrame | None = None,

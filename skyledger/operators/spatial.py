@@ -7,11 +7,10 @@ full cross product of a group.
 
 from __future__ import annotations
 
-import math
-
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from skyledger.operators.graph import connected_components
 from skyledger.session import use_shared_checkpoint_dir
 
 EARTH_RADIUS_KM = 6371.0
@@ -28,7 +27,7 @@ def haversine_km(lat1: Column, lon1: Column, lat2: Column, lon2: Column,
 
 def _neighbour_cells(cell_deg: float) -> tuple[Column, Column]:
     """(lat cell, lon cell) of each point and the 3x3 block around it, as arrays."""
-    n_lon = int(math.ceil(360.0 / cell_deg))
+    n_lon = round(360 / cell_deg)
     lat_c = F.floor((F.col("lat") + 90) / cell_deg)
     lon_c = F.floor((F.col("lon") + 180) / cell_deg)
     offsets = F.array(F.lit(-1), F.lit(0), F.lit(1))
@@ -38,7 +37,7 @@ def _neighbour_cells(cell_deg: float) -> tuple[Column, Column]:
 
 
 def nearest_neighbour(points: DataFrame, id_col: str,
-                      levels: tuple[float, ...] = (0.5, 2.0, 8.0, 32.0, 120.0)) -> DataFrame:
+                      levels: tuple[float, ...] = (0.5, 2.0, 7.5, 30.0, 120.0)) -> DataFrame:
     """Nearest other point to each point by great-circle distance.
 
     Each level searches the 3x3 block of cells of size ``cell`` degrees
@@ -46,10 +45,12 @@ def nearest_neighbour(points: DataFrame, id_col: str,
     than the nearest edge of that block (so nothing outside can be closer);
     unsettled points move to the next, coarser level.  The last level's
     3x3 block spans the whole sphere and settles every remaining point; only
-    points far from all others (a handful, not the bulk) reach it.  Ties go
+    points far from all others (a handful, not the bulk) reach it.  Cell sizes
+    must divide 360, so that blocks close over the date line.  Ties go
     to the smaller id; a point alone gets NULLs.
     """
-    pts = points.select(F.col(id_col).alias("_id"), "lat", "lon").dropna()
+    use_shared_checkpoint_dir(points.sparkSession)
+    pts = points.select(F.col(id_col).alias("_id"), "lat", "lon").dropna().checkpoint()
     settled = None
     pending = pts
     for i, cell in enumerate(levels):
@@ -61,12 +62,12 @@ def nearest_neighbour(points: DataFrame, id_col: str,
         home = pts.select(F.col("_id").alias("_nid"), F.col("lat").alias("_nlat"),
                           F.col("lon").alias("_nlon"),
                           F.floor((F.col("lat") + 90) / cell).alias("_la"),
-                          F.floor((F.col("lon") + 180) / cell).alias("_lo"))
+                          F.pmod(F.floor((F.col("lon") + 180) / cell), F.lit(round(360 / cell))).alias("_lo"))
         cand = (probe.join(home, ["_la", "_lo"]).where(F.col("_nid") != F.col("_id"))
                 .withColumn("_km", haversine_km(F.col("lat"), F.col("lon"),
                                                 F.col("_nlat"), F.col("_nlon"))))
         best = cand.groupBy("_id", "lat", "lon").agg(
-            F.min_by(F.struct("_km", "_nid"), F.struct("_km", "_nid")).alias("_b"))
+            F.min(F.struct("_km", "_nid")).alias("_b")).checkpoint()
         # distance from the point to the edge of its 3x3 block
         lat_lo = (F.floor((F.col("lat") + 90) / cell) - 1) * cell - 90
         lat_hi = (F.floor((F.col("lat") + 90) / cell) + 2) * cell - 90
@@ -90,32 +91,6 @@ def nearest_neighbour(points: DataFrame, id_col: str,
             .join(found, "_id", "left").withColumnRenamed("_id", id_col))
 
 
-def link_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = 64) -> DataFrame:
-    """Connected components by min-label propagation.
-
-    ``nodes`` has ``node`` and an orderable ``label`` (initially its own);
-    ``edges`` has ``src``, ``dst`` (undirected).  Each round every node takes
-    the smallest label among itself and its neighbours; rounds stop when no
-    label changes.  Each round's labels are checkpointed to cut lineage.
-    """
-    use_shared_checkpoint_dir(nodes.sparkSession)
-    both = edges.select("src", "dst").unionByName(
-        edges.select(F.col("dst").alias("src"), F.col("src").alias("dst"))).distinct()
-    labels = nodes.select("node", "label").checkpoint()
-    for _ in range(max_rounds):
-        offered = (both.join(labels.withColumnRenamed("node", "src"), "src")
-                   .groupBy(F.col("dst").alias("node")).agg(F.min("label").alias("_offer")))
-        new = (labels.join(offered, "node", "left")
-               .select("node", F.least("label", F.coalesce("_offer", "label")).alias("label"))
-               .checkpoint())
-        changed = new.join(labels.withColumnRenamed("label", "_old"), "node") \
-            .where(F.col("label") != F.col("_old")).limit(1).count()
-        labels = new
-        if changed == 0:
-            break
-    return labels
-
-
 def nearby_groups(points: DataFrame, tol: float) -> DataFrame:
     """Group distinct (lat, lon) points whose coordinates chain within ``tol``.
 
@@ -137,7 +112,7 @@ def nearby_groups(points: DataFrame, tol: float) -> DataFrame:
                     & ((F.col("lat") < F.col("lat2"))
                        | ((F.col("lat") == F.col("lat2")) & (F.col("lon") < F.col("lon2")))))
              .select(F.struct("lat", "lon").alias("src"), F.struct(F.col("lat2").alias("lat"), F.col("lon2").alias("lon")).alias("dst")))
-    nodes = pts.select(F.struct("lat", "lon").alias("node"), F.struct("lat", "lon").alias("label"))
-    comps = link_components(nodes, edges)
-    return comps.select(F.col("node.lat").alias("lat"), F.col("node.lon").alias("lon"),
-                        F.col("label.lat").alias("root_lat"), F.col("label.lon").alias("root_lon"))
+    nodes = pts.select("lat", "lon", F.struct("lat", "lon").alias("node"))
+    root = F.coalesce("label", "node")
+    return (nodes.join(connected_components(edges), "node", "left")
+            .select("lat", "lon", root["lat"].alias("root_lat"), root["lon"].alias("root_lon")))

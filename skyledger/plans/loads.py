@@ -18,7 +18,7 @@ from skyledger.functions.json import json_has, json_path, with_parsed
 from skyledger.operators import documents as docs_ops
 from skyledger.operators.sinks import append_table, materialize_table, table_exists
 from skyledger.plans import star
-from skyledger.plans.weather import LOCATION_FIELDS, RAW_HOURLY_COLUMNS
+from skyledger.plans.weather import LOCATION_FIELDS, RAW_HOURLY_COLUMNS, RAW_HOURLY_FIELDS
 
 REQUEST = ["location_id", "request_date"]
 _HOURS_PATH = ("forecast", "forecastday", 0, "hour")
@@ -47,6 +47,12 @@ def daily_requests(locations: DataFrame, as_of: dt.date) -> DataFrame:
     return requests(locations, as_of, 0, 0)
 
 
+def requested(history_docs: DataFrame, wanted: DataFrame, as_of: dt.date, days: int = 7) -> DataFrame:
+    """The documents that answer ``wanted``, all within ``days`` of ``as_of``, before any is parsed."""
+    near = F.col("request_date").between(F.lit(as_of - dt.timedelta(days=days)), F.lit(as_of))
+    return history_docs.where(near).join(wanted.distinct(), REQUEST, "left_semi")
+
+
 def latest_accepted(checked: DataFrame, wanted: DataFrame | None = None) -> DataFrame:
     """Per (location_id, request_date), the accepted document fetched last
     (ties: larger doc_id), restricted to ``wanted`` requests when given."""
@@ -93,7 +99,7 @@ def history_daily_load(spark: SparkSession, locations: DataFrame, history_docs:
     request_date).  All days of a run are appended by one write.
     """
     branch, wanted = choose_requests(spark, locations, as_of, target)
-    rows = load_rows(docs_ops.with_history_checks(history_docs), wanted)
+    rows = load_rows(docs_ops.with_history_checks(requested(history_docs, wanted, as_of)), wanted)
     append_table(spark, rows.select(*RAW_HOURLY_COLUMNS), target)
     return branch, rows
 
@@ -119,14 +125,18 @@ def generic_rows(checked: DataFrame, wanted: DataFrame, sep: str = "_") -> DataF
     hours = F.try_variant_get(F.col("_doc"), json_path(*_HOURS_PATH), "array<variant>")
     records = picked.select(*REQUEST, "_doc", F.explode(hours).alias("_rec"))
     flat = docs_ops.normalize_records(records, REQUEST, sep=sep)
-    return docs_ops.attach_parent_fields(flat, LOCATION_FIELDS)
+    found = docs_ops.attach_parent_fields(flat, LOCATION_FIELDS)
+    # known columns keep their types on every run, whatever values this one has
+    known = [(F.col(name) if name in found.columns else F.lit(None)).cast(kind).alias(name)
+             for name, _, kind in RAW_HOURLY_FIELDS]
+    return found.select(*REQUEST, *known, *(c for c in found.columns if c not in {*RAW_HOURLY_COLUMNS, *REQUEST}))
 
 
 def history_generic_load(spark: SparkSession, locations: DataFrame, history_docs: DataFrame,
                          as_of: dt.date, target: str) -> tuple[str, DataFrame]:
     """Probe, choose, flatten every hourly key by path and append by name."""
     branch, wanted = choose_requests(spark, locations, as_of, target)
-    rows = generic_rows(with_generic_checks(history_docs), wanted)
+    rows = generic_rows(with_generic_checks(requested(history_docs, wanted, as_of)), wanted)
     append_table(spark, rows.drop(*REQUEST), target)
     return branch, rows
 
@@ -173,10 +183,10 @@ def elt_weather(spark: SparkSession, locations: DataFrame, history_docs: DataFra
     The load commits before the rebuild starts, so the star always sees it.
     Rejected documents go to ``quarantine_path`` with their reason.
     """
-    checked = docs_ops.with_history_checks(history_docs)
+    _, wanted = choose_requests(spark, locations, as_of, raw_table)
+    checked = docs_ops.with_history_checks(requested(history_docs, wanted, as_of))
     if quarantine_path:
         docs_ops.rejected(checked).write.mode("append").parquet(quarantine_path)
-    _, wanted = choose_requests(spark, locations, as_of, raw_table)
     rows = load_rows(checked, wanted)
     append_table(spark, rows.select(*RAW_HOURLY_COLUMNS), raw_table)
     return build_star(spark, raw_table, database)

@@ -184,8 +184,13 @@ def approx_top_conditions(raw: DataFrame, top: int = 10) -> DataFrame:
 
 
 def stratified_sample(raw: DataFrame, fraction: float = 0.01, seed: int = 42) -> DataFrame:
-    """Keep each raw row independently with probability ``fraction``."""
-    return raw.sample(withReplacement=False, fraction=fraction, seed=seed)
+    """Keep each raw row independently with probability ``fraction``.
+
+    ``raw`` is read from files.  The choice hangs on a row's file and place in
+    it, so the same seed keeps the same rows however the files are split.
+    """
+    place = F.xxhash64(F.lit(seed), "_metadata.file_name", "_metadata.row_index")
+    return raw.where(F.pmod(place, F.lit(1_000_000_007)) < F.lit(int(fraction * 1_000_000_007)))
 
 
 def temperature_anomalies(raw: DataFrame, min_rows: int = 5, z_max: float = 3.0) -> DataFrame:

@@ -60,19 +60,27 @@ def join_district(stg: DataFrame, districts: DataFrame) -> DataFrame:
                                        ("tz_id", "tz_id")], "district_id")
 
 
-def fact_weather_data(stg: DataFrame, districts: DataFrame) -> DataFrame:
-    """Facts: each staging row per matching district, numbered by time."""
-    facts = join_district(stg, districts).select(
+def facts_without_ids(stg: DataFrame, districts: DataFrame) -> DataFrame:
+    """Facts: each staging row per matching district, for reports that need no fact ids."""
+    return join_district(stg, districts).select(
         "district_id", "temp_c", "humidity", "pressure_mb", "wind_kph",
         "condition_text", "time_recorded")
+
+
+def fact_weather_data(stg: DataFrame, districts: DataFrame) -> DataFrame:
+    """Facts numbered by time."""
+    facts = facts_without_ids(stg, districts)
     order = [F.col(c).asc_nulls_last() for c in FACT_ORDER]
     numbered = global_row_number(facts, order, name="id")
     return numbered.select("id", "district_id", "temp_c", "humidity", "pressure_mb",
                            "wind_kph", "condition_text", "time_recorded")
 
 
-def star(raw: DataFrame) -> dict[str, DataFrame]:
-    """All four models over one raw hourly table (lazy; nothing is written)."""
+def star(raw: DataFrame, numbered: bool = True) -> dict[str, DataFrame]:
+    """All four models over one raw hourly table.
+
+    Numbering the facts sorts and stores them; reports leave it out.
+    """
     stg = stg_weather_data(raw)
     countries = dim_country(stg)
     districts = dim_district(stg, countries)
@@ -80,5 +88,5 @@ def star(raw: DataFrame) -> dict[str, DataFrame]:
         "stg_weather_data": stg,
         "dim_country": countries,
         "dim_district": districts,
-        "fact_weather_data": fact_weather_data(stg, districts),
+        "fact_weather_data": (fact_weather_data if numbered else facts_without_ids)(stg, districts),
     }

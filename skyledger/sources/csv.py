@@ -15,8 +15,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# One field: a quoted run (doubled quotes allowed inside) or an unquoted run.
-_FIELD = r'(?:^|,)("[^"]*(?:""[^"]*)*"|[^,]*)'
+# One field after its comma: commas inside quotes belong to it, and an open quote runs to the end.
+_FIELD = r',((?:[^",]++|"[^"]*+(?:"|$))*+)'
 _INTEGER = r"^[+-]?[0-9]+$"
 _NUMBER = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$"
 NA_TOKENS = ["", "NA"]
@@ -24,7 +24,7 @@ NA_TOKENS = ["", "NA"]
 
 def raw_fields(line: Column) -> Column:
     """The fields of one CSV line as written (quotes still on)."""
-    return F.regexp_extract_all(line, F.lit(_FIELD), 1)
+    return F.regexp_extract_all(F.concat(F.lit(","), line), F.lit(_FIELD), 1)
 
 
 def unquote(field: Column) -> Column:

@@ -6,10 +6,13 @@ folder as a file stream, validates and flattens with the batch operators,
 and keeps its progress in a checkpoint so a restart resumes where it left
 off.  Micro-batch writes are idempotent: each batch overwrites only its own
 ``_batch`` partition, so a replayed batch replaces, not duplicates, its rows.
+The current-readings table also keeps streams with different checkpoints apart.
 """
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -22,6 +25,7 @@ from skyledger.plans.weather import TEXT_LIMITS, WEATHER_DATA_DDL
 
 LANDED_SCHEMA = "doc_id bigint, location_id bigint, fetched_at timestamp, status int, body string"
 BATCH = "_batch"
+STREAM = "_stream"
 
 
 def read_landed(spark: SparkSession, landing: str, max_files: int | None = None) -> DataFrame:
@@ -53,10 +57,10 @@ def accepted_stream(spark: SparkSession, landing: str, max_files: int | None = N
 
 
 def create_readings_table(spark: SparkSession, name: str, location: str | None = None) -> None:
-    """Typed current-readings table partitioned by the micro-batch that wrote it."""
+    """Typed current-readings table partitioned by the stream and micro-batch that wrote it."""
     where = f" LOCATION '{location}'" if location else ""
-    spark.sql(f"CREATE TABLE IF NOT EXISTS {name} ({WEATHER_DATA_DDL}, {BATCH} bigint) "
-              f"USING parquet PARTITIONED BY ({BATCH}){where}")
+    spark.sql(f"CREATE TABLE IF NOT EXISTS {name} ({WEATHER_DATA_DDL}, {STREAM} string, {BATCH} bigint) "
+              f"USING parquet PARTITIONED BY ({STREAM}, {BATCH}){where}")
 
 
 def _overwrite_batch(df: DataFrame, table: str) -> None:
@@ -69,25 +73,33 @@ def stream_current(spark: SparkSession, landing: str, target: str, checkpoint: s
                    max_files: int | None = None) -> StreamingQuery:
     """Append accepted readings to ``target`` with serial ids, batch by batch.
 
-    Batch ``e`` numbers its rows after the largest id written by batches
-    before ``e`` (by last_updated, location_name, doc_id), checks text
-    lengths and types, and overwrites partition ``_batch = e``: a failed
-    batch stores nothing and a replayed batch stores the same rows again in
-    place.  ``target`` comes from :func:`create_readings_table`; rows loaded
-    before the stream live in a partition below 0.
+    A batch numbers its rows after the largest id stored before it (by
+    last_updated, location_name, doc_id), checks text lengths and types, and
+    overwrites its own partition: a failed batch stores nothing and a replayed
+    batch stores the same rows, and the same rejected documents, again in
+    place.  The checkpoint's path names the stream, so one with a new
+    checkpoint leaves the rows of earlier ones alone.  ``target`` comes from
+    :func:`create_readings_table`; rows loaded otherwise bear another stream
+    name.  One stream at a time may write to a table.
     """
     schema = spark.table(target).schema
+    stream = hashlib.sha256(checkpoint.rstrip("/").encode()).hexdigest()[:16]
+    largest: dict[int, int] = {}  # id after each batch of this run
 
     def write(batch: DataFrame, epoch: int) -> None:
         flat, bad = _accepted(batch)
-        bad.withColumn(BATCH, F.lit(epoch)).write.mode("append").parquet(quarantine_path)
-        before = spark.table(target).where(F.col(BATCH) < epoch).agg(F.max("id")).first()[0] or 0
+        own = {STREAM: F.lit(stream), BATCH: F.lit(epoch).cast("bigint")}
+        (bad.withColumns(own).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+         .partitionBy(STREAM, BATCH).parquet(quarantine_path))
+        stored = spark.table(target)
+        this_one = (F.col(STREAM) == stream) & (F.col(BATCH) == epoch)
+        if epoch - 1 not in largest:  # only the first batch of a run looks through the table
+            largest[epoch - 1] = stored.where(~this_one).agg(F.max("id")).first()[0] or 0
         order = [F.col(c).asc_nulls_last() for c in ["last_updated", "location_name", "doc_id"]]
         numbered = global_row_number(flat.drop("location_id", "fetched_at"), order,
-                                     name="id", offset=int(before))
-        typed = conform(numbered.drop("doc_id").withColumn(BATCH, F.lit(epoch)), schema,
-                        TEXT_LIMITS)
-        _overwrite_batch(typed, target)
+                                     name="id", offset=int(largest[epoch - 1]))
+        _overwrite_batch(conform(numbered.drop("doc_id").withColumns(own), schema, TEXT_LIMITS), target)
+        largest[epoch] = spark.table(target).where(this_one).agg(F.max("id")).first()[0] or largest[epoch - 1]
 
     return (read_landed(spark, landing, max_files).writeStream
             .foreachBatch(write).option("checkpointLocation", checkpoint)
@@ -158,7 +170,8 @@ def stream_hourly_averages(spark: SparkSession, landing: str, target_path: str,
 
 def hourly_averages(readings: DataFrame) -> DataFrame:
     """The same hourly aggregate over a static set of accepted readings."""
-    return (readings.groupBy("location_id", F.date_trunc("hour", "last_updated").alias("hour_start"))
+    hour = F.floor(ntz_seconds(F.col("last_updated")) / 3600) * 3600  # no session zone involved
+    return (readings.groupBy("location_id", F.timestamp_add("SECOND", hour, epoch_ntz()).alias("hour_start"))
             .agg(F.count(F.lit(1)).alias("readings"), F.avg("temperature_c").alias("avg_temp_c"),
                  F.avg("humidity").alias("avg_humidity")))
 
