@@ -242,7 +242,7 @@ def pack_pieces(pieces: DataFrame, size: int = 2048, block_pieces: int = BLOCK_P
     for _ in range(ROUNDS - 1):
         # the best of each island stay and also go to the next one
         best = F.explode(F.array("island", F.pmod(F.col("island") + 1, F.lit(ISLANDS)))).alias("island")
-        lived = (lived.select("block", best, "sizes", "pool").groupBy("block", "island")
+        lived = (lived.select("block", best, "sizes", "pool").repartition(count * ISLANDS, "block", "island").groupBy("block", "island")
                  .agg(F.first("sizes").alias("sizes"), F.flatten(F.collect_list("pool")).alias("pool")).mapInArrow(live, state))
     fewest = lived.select("block", F.get("pool", F.lit(0)).alias("places")).groupBy("block").agg(
         F.min_by("places", F.struct(F.array_max("places"), F.col("places"))).alias("places"))

@@ -26,6 +26,7 @@ from pyspark.sql import functions as F
 from skyledger.llm.batches import small_batches
 from skyledger.session import fresh_path
 
+FRAMES_PER_TASK = 32
 SKIPPABLE, SEEKABLE = 0x184D2A5E, 0x8F92EAB1
 HTTP = b"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\n\r\n"
 INDEX = "archive string, record_id string, page_id string, frame int, offset bigint, length bigint"
@@ -198,7 +199,10 @@ def read_archives(index: DataFrame) -> DataFrame:
                                     head["WARC-Type"], head.get("X-Refers-To-Page-ID"), int(head["X-Payload-Length"]), digest, payload))
                 yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(zip(*records), kinds)], names)
 
-    return index.select("archive", "frame").distinct().mapInArrow(read, RECORDS)
+    frames = index.select("archive", "frame").distinct()
+    # a short row here stands for a whole frame of work, so rows are dealt out by number, not by size
+    tasks = frames.count() // FRAMES_PER_TASK + 1
+    return frames.repartition(tasks, "archive", "frame").mapInArrow(read, RECORDS)
 
 
 def read_one(archive: str, frame: int, offset: int) -> tuple[dict[str, str], bytes]:
