@@ -29,6 +29,7 @@ from skyledger.session import fresh_path
 SHINGLE = 5
 BANDS, ROWS = 25, 5
 BROADCAST_ROWS = 2_000_000
+WORDS_AT_ONCE = 400_000
 NOT_WORD = r"[\x00-\x2F\x3A-\x60\x7B-\x7F]+"
 
 _STEP = np.uint64(0x9E3779B97F4A7C15)
@@ -129,10 +130,12 @@ def _sketches(docs: DataFrame, id_column: str, text: str) -> DataFrame:
 
     def make(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for whole in batches:
-            for at in range(0, whole.num_rows, 4096):
-                batch = whole.slice(at, 4096)
+            counts = np.nan_to_num(pa.compute.list_value_length(whole.column("words")).to_numpy(zero_copy_only=False)).astype(np.int64)
+            # cut so that each part has a bounded number of words, or a single text
+            cuts = np.flatnonzero(np.diff(np.cumsum(counts) // WORDS_AT_ONCE)) + 1
+            for a, b in zip([0, *cuts], [*cuts, whole.num_rows]):
+                batch, sizes = whole.slice(a, b - a), counts[a:b]
                 lists = batch.column("words")
-                sizes = np.nan_to_num(pa.compute.list_value_length(lists).to_numpy(zero_copy_only=False)).astype(np.int64)
                 bands, bags = sketch(lists.flatten().to_numpy(zero_copy_only=False).view(np.uint64),
                                      np.concatenate([[0], np.cumsum(sizes)]))
                 full = sizes > 0
