@@ -26,6 +26,7 @@ from skyledger.llm.batches import small_batches
 from skyledger.session import fresh_path
 
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+END_OF_TEXT = "<|endoftext|>"  # has the id after the last rank, and is recognised where a text spells it out
 ISLANDS, ROUNDS, GENERATIONS, POPULATION = 3, 2, 12, 6
 BLOCK_PIECES = 8_000
 
@@ -42,11 +43,12 @@ class TokenBytes(dict):
         super().__init__()
         with open(vocabulary, "rb") as lines:
             ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
-        self.encoding = tiktoken.Encoding("vocabulary", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens={})
+        self.encoding = tiktoken.Encoding("vocabulary", pat_str=SPLIT, mergeable_ranks=ranks,
+                                          special_tokens={END_OF_TEXT: len(ranks)})
         self.most = most
 
     def encode(self, text: str) -> bytes:
-        return np.array(self.encoding.encode_ordinary(text), "<u4").tobytes()
+        return np.array(self.encoding.encode(text, allowed_special="all"), "<u4").tobytes()
 
     def __missing__(self, part: str) -> bytes:
         if not part or part[0].isspace() or part[-1].isspace():
