@@ -22,9 +22,13 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def drop_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one document of each group of exact or near copies: the first that is stored."""
-    # documents are a stored table, so the number of each row is the same in both reads
-    numbered = docs.withColumn("_row", F.monotonically_increasing_id())
+    """Keep one document of each group of exact or near copies.
+
+    ``docs`` is read from files: a row is known by its file and its place there,
+    which stay the same however the files are split among executors.
+    """
+    place = F.struct(F.xxhash64("_metadata.file_path").alias("file"), F.col("_metadata.row_index").alias("row"))
+    numbered = docs.withColumn("_row", place)
     classes = near_duplicates.group_copies(numbered, "_row")
     copies = classes.where("_row != class_id").select("_row")
     return numbered.join(copies, "_row", "left_anti").select(*(F.col(f"`{c}`") for c in docs.columns))
