@@ -10,6 +10,7 @@ for the target.  Every load appends in one write job.
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -19,6 +20,8 @@ from skyledger.operators import documents as docs_ops
 from skyledger.operators.sinks import append_table, materialize_table, table_exists
 from skyledger.plans import star
 from skyledger.plans.weather import LOCATION_FIELDS, RAW_HOURLY_COLUMNS, RAW_HOURLY_FIELDS
+from skyledger.session import fresh_name
+from skyledger.sources.fetch import fetch_history
 
 REQUEST = ["location_id", "request_date"]
 _HOURS_PATH = ("forecast", "forecastday", 0, "hour")
@@ -192,6 +195,34 @@ def elt_weather(spark: SparkSession, locations: DataFrame, history_docs: DataFra
     return build_star(spark, raw_table, database)
 
 
+def land_history(spark: SparkSession, wanted: DataFrame, locations: DataFrame,
+                 transport: Callable[[], object], landing: str) -> DataFrame:
+    """Request the ``wanted`` days and store the answers, whatever their status.
+
+    Each run writes a folder of its own under ``landing``.  Returns the stored
+    documents, so that later steps never call the service again.
+    """
+    folder = f"{landing.rstrip('/')}/{fresh_name('run')}"
+    answers = fetch_history(wanted, locations, transport)
+    (answers.select(F.monotonically_increasing_id().alias("doc_id"), *REQUEST, "fetched_at", "status", "body")
+     .write.parquet(folder))
+    return spark.read.parquet(folder)
+
+
+def fetch_and_load(spark: SparkSession, locations: DataFrame, transport: Callable[[], object], as_of: dt.date,
+                   raw_table: str, landing: str, database: str = "transformed",
+                   quarantine_path: str | None = None) -> DataFrame:
+    """The daily job from the service to the star: request the days that are due, land the answers and load them.
+
+    A first run requests the seven days before ``as_of``, later ones ``as_of``
+    itself.  Answers that are no weather documents stay in the landing folder
+    and go to ``quarantine_path`` with their reason.
+    """
+    _, wanted = choose_requests(spark, locations, as_of, raw_table)
+    landed = land_history(spark, wanted, locations, transport, landing)
+    return elt_weather(spark, locations, landed, as_of, raw_table, database, quarantine_path)
+
+
 # --------------------------------------------------------------- upsert ---
 
 PLACE_DAY = ["name", "lat", "lon", "tz_id", "country", "_date"]

@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 from skyledger.functions.urls import request_url
 
 FETCHED_SCHEMA = "status int, body string, fetched_at timestamp"
+REQUESTS_PER_CLIENT = 200
 
 
 class HttpClient:
@@ -60,7 +61,8 @@ def fetch(request_rows: DataFrame, transport: Callable[[], object], url_col: str
 
     A client answers one URL with ``get(url)``, or a whole Arrow batch with
     ``get_batch(pandas_frame)`` returning (status, body) pairs.
-    ``partitions`` bounds the number of concurrent clients.
+    ``partitions`` bounds the number of clients; by default there is one for
+    about every ``REQUESTS_PER_CLIENT`` requests.
     """
     in_cols = request_rows.columns
     schema = ", ".join(f"`{f.name}` {f.dataType.simpleString()}"
@@ -79,8 +81,8 @@ def fetch(request_rows: DataFrame, transport: Callable[[], object], url_col: str
             out["fetched_at"] = pd.Timestamp(dt.datetime.now(dt.timezone.utc))
             yield out
 
-    rows = request_rows.repartition(partitions) if partitions else request_rows
-    return rows.mapInPandas(call, schema)
+    clients = partitions or request_rows.count() // REQUESTS_PER_CLIENT + 1
+    return request_rows.repartition(clients).mapInPandas(call, schema)
 
 
 def current_requests(locations: DataFrame, endpoint: str = "current.json") -> DataFrame:
