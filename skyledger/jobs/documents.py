@@ -25,7 +25,8 @@ def _current(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "current_docs")
 
 
-def _quarantine(spark: SparkSession, checked: DataFrame, source: str) -> None:
+def quarantine_rejected(spark: SparkSession, checked: DataFrame, source: str) -> None:
+    """Keep the rejected documents of a landing table in its quarantine table."""
     quarantine(docs_ops.rejected(checked).withColumn("source", F.lit(source)),
                f"{shared_dir(spark)}/quarantine/{source}")
 
@@ -33,7 +34,7 @@ def _quarantine(spark: SparkSession, checked: DataFrame, source: str) -> None:
 def validate_history_docs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Acceptance and first rejection reason of every landed history document."""
     checked = docs_ops.with_history_checks(_history(spark, data_dir))
-    _quarantine(spark, checked, "history_docs")
+    quarantine_rejected(spark, checked, "history_docs")
     return checked.select("doc_id", "accepted", "reason", "hours")
 
 
@@ -41,28 +42,28 @@ def validate_current_docs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Acceptance and first rejection reason of every landed current reading."""
     landed = _current(spark, data_dir).dropDuplicates(["doc_id"])
     checked = docs_ops.with_current_checks(landed, air_quality=True)
-    _quarantine(spark, checked, "current_docs")
+    quarantine_rejected(spark, checked, "current_docs")
     return checked.select("doc_id", "accepted", "reason")
 
 
 def explode_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """One raw hourly row per hour of each accepted history document."""
     checked = docs_ops.with_history_checks(_history(spark, data_dir))
-    _quarantine(spark, checked, "history_docs")
+    quarantine_rejected(spark, checked, "history_docs")
     return docs_ops.explode_history(checked)
 
 
 def flatten_current(spark: SparkSession, data_dir: str) -> DataFrame:
     """Accepted current readings as 34 typed columns plus doc_id."""
     checked = docs_ops.with_current_checks(_current(spark, data_dir), air_quality=False)
-    _quarantine(spark, checked, "current_docs")
+    quarantine_rejected(spark, checked, "current_docs")
     return docs_ops.flatten_current(checked, air_quality=False, keep=["doc_id"])
 
 
 def flatten_air_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Accepted current readings as 42 typed columns plus doc_id."""
     checked = docs_ops.with_current_checks(_current(spark, data_dir), air_quality=True)
-    _quarantine(spark, checked, "current_docs")
+    quarantine_rejected(spark, checked, "current_docs")
     return docs_ops.flatten_current(checked, air_quality=True, keep=["doc_id"])
 
 

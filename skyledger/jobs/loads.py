@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from skyledger.functions.urls import request_url as build_url
+from skyledger.jobs.documents import quarantine_rejected
 from skyledger.operators import documents as docs_ops
 from skyledger.operators.dimensional import assign_serial_ids as number_batch
 from skyledger.operators.sinks import materialize_table as store_table
@@ -61,7 +62,7 @@ def _load(spark: SparkSession, data_dir: str, as_of: dt.date | None, backfill: b
     day = _as_of(docs, as_of)
     wanted = loads.backfill_requests(locations, day) if backfill else loads.daily_requests(locations, day)
     checked = docs_ops.with_history_checks(loads.requested(docs, wanted, day))
-    quarantine(docs_ops.rejected(checked), f"{shared_dir(spark)}/quarantine/history_docs")
+    quarantine_rejected(spark, checked, "history_docs")
     rows = loads.load_rows(checked, wanted)
     target = _fresh_target(spark, "weather_daily")
     append_table(spark, rows.select(*RAW_HOURLY_COLUMNS), target)
@@ -95,8 +96,7 @@ def history_daily_load(spark: SparkSession, data_dir: str, as_of: dt.date | None
     target = target or _fresh_target(spark, "weather_daily")
     day = _as_of(docs, as_of)
     _, wanted = loads.choose_requests(spark, locations, day, target)
-    quarantine(docs_ops.rejected(docs_ops.with_history_checks(loads.requested(docs, wanted, day))),
-               f"{shared_dir(spark)}/quarantine/history_docs")
+    quarantine_rejected(spark, docs_ops.with_history_checks(loads.requested(docs, wanted, day)), "history_docs")
     _, rows = loads.history_daily_load(spark, locations, docs, day, target)
     return rows.select(*RAW_HOURLY_COLUMNS)
 

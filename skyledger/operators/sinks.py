@@ -3,13 +3,15 @@
 Targets are catalog tables (parquet).  Appends are single Spark jobs, so a
 failed append adds no rows.  Replacements build the new table under a
 temporary name first and swap only after it is complete, so a failed rebuild
-keeps the old table.
+keeps the old table.  A replaced table stays under another name: dropping data
+that an earlier run wrote is left to its owner.
 """
 
 from __future__ import annotations
 
 import uuid
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -32,8 +34,19 @@ def ensure_table(spark: SparkSession, name: str, ddl: str) -> bool:
 
 
 def quarantine(df: DataFrame, path: str) -> None:
-    """Append rejected rows (with their reason) to the quarantine table at ``path``."""
-    df.write.mode("append").parquet(path)
+    """Add rejected rows (with their reason) to the quarantine table at ``path``.
+
+    Rows that it holds already aren't added again, so a repeated load leaves it
+    as it is.  All writers of one table use the same columns.
+    """
+    spark = df.sparkSession
+    try:
+        stored = spark.read.parquet(path).select(*df.columns)
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        stored = df.limit(0)
+    df.subtract(stored).write.mode("append").parquet(path)
 
 
 def loses_digits(source: T.DataType, target: T.DataType) -> bool:
@@ -94,12 +107,13 @@ def insert_typed(spark: SparkSession, df: DataFrame, name: str,
     conform(df, schema, text_limits).write.mode("append").insertInto(name)
 
 
-def replace_table(spark: SparkSession, df: DataFrame, name: str) -> None:
+def replace_table(spark: SparkSession, df: DataFrame, name: str) -> str | None:
     """Full load: replace rows and schema of ``name`` with ``df``.
 
     The new data is written under a temporary name first.  The old table is
-    then renamed aside, and only dropped once the new one bears its name; if
-    that fails, the old table gets its name back.
+    then renamed aside; if the new one can't take its name, it gets it back.
+    Returns the old table's new name, None if there was none, for its owner to
+    drop.
     """
     db, _, table = name.rpartition(".")
     run = uuid.uuid4().hex[:8]
@@ -115,8 +129,7 @@ def replace_table(spark: SparkSession, df: DataFrame, name: str) -> None:
             spark.sql(f"ALTER TABLE {aside} RENAME TO {name}")
         spark.sql(f"DROP TABLE IF EXISTS {staging}")
         raise
-    if replaced:
-        spark.sql(f"DROP TABLE {aside}")
+    return aside if replaced else None
 
 
 def materialize_view(spark: SparkSession, name: str, df: DataFrame | None = None,
@@ -132,6 +145,6 @@ def materialize_view(spark: SparkSession, name: str, df: DataFrame | None = None
         df.createOrReplaceTempView(name)
 
 
-def materialize_table(spark: SparkSession, df: DataFrame, name: str) -> None:
-    """Store a query result as a table, rebuilt whole on each run."""
-    replace_table(spark, df, name)
+def materialize_table(spark: SparkSession, df: DataFrame, name: str) -> str | None:
+    """Store a query result as a table, rebuilt whole on each run; returns what ``replace_table`` does."""
+    return replace_table(spark, df, name)

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from skyledger.functions.json import json_has, json_path, with_parsed
 from skyledger.operators import documents as docs_ops
-from skyledger.operators.sinks import append_table, materialize_table, table_exists
+from skyledger.operators.sinks import append_table, materialize_table, quarantine, table_exists
 from skyledger.plans import star
 from skyledger.plans.weather import LOCATION_FIELDS, RAW_HOURLY_COLUMNS, RAW_HOURLY_FIELDS
 from skyledger.session import fresh_name
@@ -189,7 +189,7 @@ def elt_weather(spark: SparkSession, locations: DataFrame, history_docs: DataFra
     _, wanted = choose_requests(spark, locations, as_of, raw_table)
     checked = docs_ops.with_history_checks(requested(history_docs, wanted, as_of))
     if quarantine_path:
-        docs_ops.rejected(checked).write.mode("append").parquet(quarantine_path)
+        quarantine(docs_ops.rejected(checked, REQUEST), quarantine_path)
     rows = load_rows(checked, wanted)
     append_table(spark, rows.select(*RAW_HOURLY_COLUMNS), raw_table)
     return build_star(spark, raw_table, database)
