@@ -12,6 +12,7 @@ from __future__ import annotations
 
 import base64
 import os
+import struct
 import zlib
 from bisect import bisect_left, insort
 from collections.abc import Iterator
@@ -48,7 +49,9 @@ class TokenBytes(dict):
         self.most = most
 
     def encode(self, text: str) -> bytes:
-        return np.array(self.encoding.encode(text, allowed_special="all"), "<u4").tobytes()
+        special = END_OF_TEXT in text
+        ids = self.encoding.encode(text, allowed_special="all") if special else self.encoding.encode_ordinary(text)
+        return struct.pack(f"<{len(ids)}I", *ids)
 
     def __missing__(self, part: str) -> bytes:
         if not part or part[0].isspace() or part[-1].isspace():
