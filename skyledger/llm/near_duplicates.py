@@ -8,10 +8,13 @@ with just the probability of their similarity.  Bands of slots bring likely
 copies together; a link counts only once the multisets themselves overlap
 enough, and linked texts form a class.
 
-A bucket of many texts is never compared pair by pair.  Its texts are held
-against two of them: the one that shares the most buckets with others, which
-lies at the centre of a group of copies, and one picked at random, another for
-each band.
+A bucket of many texts is not compared pair by pair at first.  Its texts are
+held against two of them: the one that shares the most buckets with others,
+which lies at the centre of a group of copies, and one picked at random,
+another for each band.  That joins most copies.  Texts of buckets that still
+hold several classes are then compared wherever they share one of their rarest
+runs, as any two texts above the threshold must; pairs within a class are
+passed over, for they can join nothing.
 """
 
 from __future__ import annotations
@@ -30,6 +33,7 @@ SHINGLE = 5
 BANDS, ROWS = 25, 5
 BROADCAST_ROWS = 2_000_000
 WORDS_AT_ONCE = 400_000
+COUNTER_BITS = 20
 NOT_WORD = r"[\x00-\x2F\x3A-\x60\x7B-\x7F]+"
 
 _STEP = np.uint64(0x9E3779B97F4A7C15)
@@ -147,6 +151,74 @@ def _sketches(docs: DataFrame, id_column: str, text: str) -> DataFrame:
     return rows.mapInArrow(make, schema)
 
 
+def rarest(bag: bytes, counts: np.ndarray, threshold: float) -> tuple[np.ndarray, np.ndarray]:
+    """The rarest elements of a multiset from ``sketch``, and how many elements are left from each on.
+
+    There are just so many that two multisets of ``threshold`` similarity share
+    one of them.  ``counts`` tells how common elements are, by their first bits;
+    equally common ones are ordered by their value.
+    """
+    own = np.unique(np.frombuffer(bag, np.uint32))
+    ordered = np.sort(counts[own >> np.uint32(32 - COUNTER_BITS)].astype(np.uint64) << np.uint64(32) | own)
+    needed = int(np.ceil(threshold * len(own) - 1e-6))
+    most = min(len(own) - needed + 1, len(own))
+    return ordered[:most].astype(np.uint32), len(own) - np.arange(most)
+
+
+def _counts(bags: DataFrame) -> np.ndarray:
+    """How many elements the multisets have with each value of the first bits."""
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total = np.zeros(1 << COUNTER_BITS, np.int64)
+        for batch in batches:
+            for bag in batch.column("bag").to_pylist():
+                np.add.at(total, np.frombuffer(bag, np.uint32) >> np.uint32(32 - COUNTER_BITS), 1)
+        slots = np.flatnonzero(total)
+        yield pa.RecordBatch.from_arrays([pa.array(slots, pa.int32()), pa.array(total[slots])], ["slot", "n"])
+
+    found = bags.select("bag").mapInArrow(count, "slot int, n bigint").groupBy("slot").agg(F.sum("n").alias("n")).toArrow()
+    counts = np.zeros(1 << COUNTER_BITS, np.int64)
+    counts[found.column("slot").to_numpy()] = found.column("n").to_numpy()
+    return np.minimum(counts, (1 << 32) - 1).astype(np.uint32)
+
+
+def _rare_elements(bags: DataFrame, threshold: float) -> DataFrame:
+    """A row for each of the rarest elements of each text: ``digest``, ``root``, ``element``, ``left`` and ``size``."""
+    counts = bags.sparkSession.sparkContext.broadcast(_counts(bags))
+
+    def list_elements(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for whole in batches:
+            for start in range(0, whole.num_rows, 1000):
+                batch = whole.slice(start, 1000)
+                found = [rarest(b, counts.value, threshold) for b in batch.column("bag").to_pylist()]
+                row = np.repeat(np.arange(len(found)), [len(e) for e, _ in found])
+                element, left = (np.concatenate(x) for x in zip(*found))
+                size = np.array([n[0] if len(n) else 0 for _, n in found])[row]
+                yield pa.RecordBatch.from_arrays([
+                    batch.column("digest").take(pa.array(row)), batch.column("root").take(pa.array(row)),
+                    pa.array(element.view(np.int32)), pa.array(left, pa.int32()), pa.array(size, pa.int32())],
+                    ["digest", "root", "element", "left", "size"])
+
+    return bags.select("digest", "root", "bag").mapInArrow(
+        list_elements, "digest binary, root binary, element int, left int, size int")
+
+
+def _pairs_across(rare: DataFrame, threshold: float) -> DataFrame:
+    """Pairs of texts of different classes that share a rare element and may reach the threshold.
+
+    In every such pair one text is outside the element's most frequent class, so
+    only those are held against all.
+    """
+    common = (rare.groupBy("element", "root").agg(F.count("*").alias("n")).groupBy("element")
+              .agg(F.max_by("root", F.struct("n", "root")).alias("most"), F.count("*").alias("classes"))
+              .where("classes > 1").select("element", "most"))
+    a = rare.join(common, "element").where("root != most").alias("a")
+    b = rare.alias("b")
+    # from the first shared element on, no more can be shared than is left of either text
+    enough = F.least("a.left", "b.left") * (1 + threshold) >= (F.col("a.size") + F.col("b.size")) * threshold - 1e-6
+    return a.join(b, (F.col("a.element") == F.col("b.element")) & (F.col("a.root") != F.col("b.root")) & enough).select(
+        F.least("a.digest", "b.digest").alias("src"), F.greatest("a.digest", "b.digest").alias("dst")).distinct()
+
+
 def _small(rows: DataFrame) -> DataFrame:
     """Mark a stored table of short rows for broadcast if it has few enough."""
     return F.broadcast(rows) if rows.count() <= BROADCAST_ROWS else rows
@@ -189,12 +261,27 @@ def group_copies(docs: DataFrame, id_column: str = "doc_id", text: str = "text",
             alike = [similarity(a, b) for a, b in zip(batch.column("a").to_pylist(), batch.column("b").to_pylist())]
             yield batch.select(["src", "dst"]).filter(pa.array([s >= threshold for s in alike], pa.bool_()))
 
-    both = (pairs.join(bags.select(F.col("digest").alias("src"), F.col("bag").alias("a")), "src")
-            .join(bags.select(F.col("digest").alias("dst"), F.col("bag").alias("b")), "dst"))
-    links = store(both.select("src", "dst", "a", "b").mapInArrow(compare, "src binary, dst binary"), "links")
-    degree = (links.select(F.explode(F.array("src", "dst")).alias("digest")).groupBy("digest").agg(F.count("*").alias("n_links")))
-    classes = store(connected_components(links).select(F.col("node").alias("digest"), F.col("label").alias("root"))
-                    .join(degree, "digest"), "classes")
+    def verified(pairs: DataFrame) -> DataFrame:
+        both = (pairs.join(bags.select(F.col("digest").alias("src"), F.col("bag").alias("a")), "src")
+                .join(bags.select(F.col("digest").alias("dst"), F.col("bag").alias("b")), "dst"))
+        return both.select("src", "dst", "a", "b").mapInArrow(compare, "src binary, dst binary")
+
+    links = store(verified(pairs), "links")
+    stars = store(connected_components(links).select(F.col("node").alias("digest"), F.col("label").alias("root")), "stars")
+    rooted = store(members.join(stars, "digest", "left").select("band", "digest", F.coalesce("root", "digest").alias("root")), "rooted")
+    mixed = store(rooted.groupBy("band").agg(F.min("root").alias("a"), F.max("root").alias("b")).where("a != b").select("band"), "mixed")
+    apart = store(rooted.join(_small(mixed), "band").select("digest", "root").distinct(), "apart")
+    rare = store(_rare_elements(bags.join(_small(apart), "digest"), threshold), "rare")
+    across = store(_pairs_across(rare, threshold), "across")
+    more = store(verified(across), "more")
+    ends = (more.join(apart.select(F.col("digest").alias("src"), F.col("root").alias("a")), "src")
+            .join(apart.select(F.col("digest").alias("dst"), F.col("root").alias("b")), "dst"))
+    joined = connected_components(ends.select(F.col("a").alias("src"), F.col("b").alias("dst")))
+    degree = (links.unionByName(more).select(F.explode(F.array("src", "dst")).alias("digest"))
+              .groupBy("digest").agg(F.count("*").alias("n_links")))
+    classes = store(degree.join(stars, "digest", "left").withColumn("root", F.coalesce("root", "digest"))
+                    .join(_small(joined.select(F.col("node").alias("root"), "label")), "root", "left")
+                    .select("digest", F.coalesce("label", "root").alias("root"), "n_links"), "classes")
     # a null text is told apart by its own id
     rooted = (sketches.select("id", "digest").join(classes, "digest", "left")
               .select("id", F.coalesce("root", "digest").alias("root"), F.coalesce("n_links", F.lit(0)).alias("n_links")))
