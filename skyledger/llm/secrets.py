@@ -26,7 +26,7 @@ HEX_RUN = r"[0-9a-f]{16,}"
 ACCOUNT = (r"""(?i)(?<![a-z0-9])(?:user(?:_?name)?|login|account(?:_?id)?|client_?id|access_?key_?id)["']?"""
            r"""\x20*[:=]\x20*["']?[a-z0-9@._-]{3,}""")
 ENDPOINT = r"""(?i)(?<![a-z0-9])(?:https?|jdbc:[a-z]+|s3a?|ftp|postgres(?:ql)?|mysql|mongodb|redis|amqp)://[^\s"'<>|]{4,}"""
-BARE_KEY = (r"(?<![A-Za-z0-9+/=])(?=[A-Za-z0-9+/]{0,64}?[0-9])(?=[A-Za-z0-9+/]{0,64}?[A-Z])"
+BARE_KEY = (r"(?<![A-Za-z0-9+/])(?=[A-Za-z0-9+/]{0,64}?[0-9])(?=[A-Za-z0-9+/]{0,64}?[A-Z])"
             r"(?=[A-Za-z0-9+/]{0,64}?[g-z])[A-Za-z0-9+/]{32,}")
 
 #: Order in which spans that start at the same place are listed.
