@@ -3,8 +3,9 @@
 A text is compared with licence templates by the Dice coefficient over pairs
 of neighbouring words, after case, punctuation and layout are taken away.
 Size bounds prune first: a template that shares too few pairs with the whole
-text to reach the threshold anywhere is never compared.  For the others, the
-passage of the text most like the template is found in one walk.
+text to reach the threshold anywhere is never compared, nor is one that no
+stretch could reach if repeated pairs counted in full.  For the others, all
+passages like the template are found in one walk.
 """
 
 from __future__ import annotations
@@ -13,6 +14,7 @@ from collections import Counter
 from collections.abc import Iterator
 from typing import NamedTuple
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import types as T
@@ -50,27 +52,56 @@ def word_pairs(words: list[bytes]) -> list[tuple[bytes, bytes]]:
     return list(zip(words, words[1:]))
 
 
-def best_passage(pairs: list[tuple[bytes, bytes]], places: list[int], template: Template, threshold: float) -> tuple[int, int]:
-    """The stretch of pairs that exceeds ``threshold`` by most, as start and end.
+def may_reach(places: list[int], template: Template, threshold: float) -> bool:
+    """Whether any stretch could reach the threshold if each pair counted however often it repeats.
 
     Dice reaches the threshold t in a stretch of n pairs, m of them shared with
-    a template of s pairs, if 2m - tn >= ts; so each shared pair counts 2 - t,
-    each other one -t, and the stretch of the largest sum is wanted.
+    a template of s pairs, if 2m - tn >= ts; so each shared pair counts 2 - t
+    and each other one -t.
     """
-    best, best_sum, total, start, last = (0, 0), 0.0, 0.0, 0, -1
+    total, last = 0.0, -1
     for i in places:
-        total -= threshold * (i - last - 1)
-        if total <= 0:
-            total, start = 0.0, i
-        total += 2 - threshold
+        total = max(total - threshold * (i - last - 1), 0.0) + 2 - threshold
         last = i
-        if total > best_sum:
-            best, best_sum = (start, i + 1), total
-    return best
+        if total >= threshold * template.size - 1e-6:
+            return True
+    return False
+
+
+def passages(pairs: list[tuple[bytes, bytes]], places: list[int], template: Template, threshold: float) -> list[tuple[int, int]]:
+    """The separate stretches of pairs that together exceed ``threshold`` by most, as start and end.
+
+    A pair counts up to its number in the template within each stretch.  Stretches
+    start and end at shared pairs, given by ``places``, and none that reaches the
+    threshold is longer than (2 - t) / t templates.
+    """
+    at = np.array(places)
+    first = np.searchsorted(at, at - template.size * (2 - threshold) / threshold)
+    sums = np.zeros(len(at))  # of the stretch from each place on, with the best ones before it
+    best, chosen = [0.0], []
+    seen: dict[tuple[bytes, bytes], list[int]] = {}
+    for k, i in enumerate(places):
+        sums[k] = best[k] + threshold * (i - template.size) + 1e-6
+        own, most = seen.setdefault(pairs[i], []), template.pairs[pairs[i]]
+        low = max(own[-most] + 1 if len(own) >= most else 0, first[k])
+        own.append(k)
+        sums[low:k + 1] += 2
+        start = int(first[k] + sums[first[k]:k + 1].argmax())
+        total = sums[start] - threshold * (i + 1)
+        better = total > best[k]
+        best.append(total if better else best[k])
+        chosen.append(start if better else -1)
+    found, k = [], len(places) - 1
+    while k >= 0:
+        if chosen[k] >= 0:
+            found.append((places[chosen[k]], places[k] + 1))
+            k = chosen[k]
+        k -= 1
+    return found[::-1]
 
 
 def scan(words: list[bytes], templates: list[Template], known: frozenset, threshold: float = THRESHOLD) -> list[Found]:
-    """The licences in a text, best first; of each template only the best passage."""
+    """All passages of a text that are like a licence, best first."""
     pairs = word_pairs(words)
     hits = [i for i, p in enumerate(pairs) if p in known]
     found = []
@@ -80,12 +111,14 @@ def scan(words: list[bytes], templates: list[Template], known: frozenset, thresh
         places = [i for i in hits if pairs[i] in t.pairs]
         if len(places) < t.size * threshold / (2 - threshold):
             continue
-        start, end = best_passage(pairs, places, t, threshold)
-        shared = (Counter(pairs[start:end]) & t.pairs).total()
-        dice = 2 * shared / (end - start + t.size)
-        if dice >= threshold:
-            found.append(Found(t.name, dice, start, end + 1))
-    return sorted(found, key=lambda f: (-f.dice, f.license))
+        if not may_reach(places, t, threshold):
+            continue
+        for start, end in passages(pairs, places, t, threshold):
+            shared = (Counter(pairs[start:end]) & t.pairs).total()
+            dice = 2 * shared / (end - start + t.size)
+            if dice >= threshold:
+                found.append(Found(t.name, dice, start, end + 1))
+    return sorted(found, key=lambda f: (-f.dice, f.license, f.start))
 
 
 def find_licenses(docs: DataFrame, text: str = "text", texts: dict[str, str] | None = None,

@@ -80,8 +80,9 @@ def license_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     """The licence that each document is most clearly under, and all others found in it."""
     found = licenses.find_licenses(read_table(spark, data_dir, "documents").select("doc_id", "text"))
     best = F.get("licenses", F.lit(0))
-    return found.select("doc_id", best["license"].alias("license"), best["dice"].alias("dice"), F.size("licenses").alias("n_licenses"),
-                        F.array_join(F.transform("licenses", lambda x: x["license"]), ",").alias("licenses"))
+    names = F.array_distinct(F.transform("licenses", lambda x: x["license"]))
+    return found.select("doc_id", best["license"].alias("license"), best["dice"].alias("dice"), F.size(names).alias("n_licenses"),
+                        F.array_join(names, ",").alias("licenses"))
 
 
 def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
