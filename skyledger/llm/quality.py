@@ -70,14 +70,16 @@ def repeated_words(words: Column) -> Column:
 
 
 def line_fails(line: Column) -> Column:
-    """Whether a line is navigation, mostly marks or shouting, or boilerplate."""
+    """Whether a line is navigation, mostly marks or shouting, or has a fifth of its words in boilerplate phrases."""
     n_words = F.greatest(F.size(F.split(F.trim(line), SPACE)), F.lit(1))
     marks = _count(line, SYMBOLS)
     exclaimed = _count(line, "!")
     separators = _count(line, "|»›•·")
     navigation = (separators >= 2) & (separators * 8 >= n_words)
     punctuation = (marks * 4 > n_words) | ((exclaimed * 2 > n_words) & (exclaimed > 3))
-    return (line.rlike("[»›•·!" + SYMBOLS + "]") & (navigation | punctuation)) | line.rlike(BOILERPLATE)
+    phrases = F.size(F.split(F.array_join(F.regexp_extract_all(line, F.lit(BOILERPLATE), F.lit(0)), " "), " "))
+    boilerplate = line.rlike(BOILERPLATE) & (phrases * 5 >= n_words)
+    return (line.rlike("[»›•·!" + SYMBOLS + "]") & (navigation | punctuation)) | boilerplate
 
 
 def clean_lines(docs: DataFrame, text: str = "text") -> DataFrame:
