@@ -25,7 +25,9 @@ HEX_RUN = r"[0-9a-f]{16,}"
 
 ACCOUNT = (r"""(?i)(?<![a-z0-9])(?:user(?:_?name)?|login|account(?:_?id)?|client_?id|access_?key_?id)["']?"""
            r"""\x20*[:=]\x20*["']?[a-z0-9@._-]{3,}""")
-ENDPOINT = r"""(?i)(?<![a-z0-9])(?:https?|jdbc:[a-z]+|s3a?|ftp|postgres(?:ql)?|mysql|mongodb|redis|amqp)://[^\s"'<>|]{4,}"""
+SCHEME = r"(?i)(?<![a-z0-9])(?:https?|jdbc:[a-z]+|s3a?|ftp|postgres(?:ql)?|mysql|mongodb|redis|amqp)://"
+ENDPOINT = SCHEME + r"""[^\s"'<>|]{4,}"""
+ENDPOINT_USER = f"({SCHEME})" + r"""[^\s"'<>|/?#]+@"""
 BARE_KEY = (r"(?<![A-Za-z0-9+/])(?=[A-Za-z0-9+/]{0,64}?[0-9])(?=[A-Za-z0-9+/]{0,64}?[A-Z])"
             r"(?=[A-Za-z0-9+/]{0,64}?[g-z])[A-Za-z0-9+/]{32,}")
 
@@ -103,11 +105,16 @@ def redact(docs: DataFrame, text: str = "text") -> DataFrame:
 
     Takes the result of ``find_secrets``.  Values assigned to a secret's name
     go and the name stays.  In a text where weak parts were linked, all bare
-    keys and accounts go, for one known part gives the others away.
+    keys and accounts go, and the user and password in endpoints, for one known
+    part gives the others away.
     """
+    def hide_strong(part: Column) -> Column:
+        return F.regexp_replace(F.regexp_replace(F.regexp_replace(
+            part, ASSIGNED_VALUE, "$1[secret]"), ACCESS_KEY, "[secret]"), HEX_RUN, "[secret]")
+
     body = F.col(f"`{text}`")
-    clean = F.regexp_replace(F.regexp_replace(F.regexp_replace(
-        body, ASSIGNED_VALUE, "$1[secret]"), ACCESS_KEY, "[secret]"), HEX_RUN, "[secret]")
-    linked = F.regexp_replace(F.regexp_replace(clean, BARE_KEY, "[secret]"), ACCOUNT, "[account]")
-    clean = F.when(F.size("linked") > 0, linked).when(F.size("strong") > 0, clean).otherwise(body)
+    # endpoints first, while their addresses are still whole
+    linked = hide_strong(F.regexp_replace(body, ENDPOINT_USER, "$1[secret]@"))
+    linked = F.regexp_replace(F.regexp_replace(linked, BARE_KEY, "[secret]"), ACCOUNT, "[account]")
+    clean = F.when(F.size("linked") > 0, linked).when(F.size("strong") > 0, hide_strong(body)).otherwise(body)
     return docs.withColumn(text, clean)
