@@ -16,7 +16,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -76,17 +76,20 @@ class LanguageModel(NamedTuple):
         return np.maximum(total - total.max(1, keepdims=True), -50).astype(np.float32)
 
 
-def learn_languages(labelled: DataFrame, text: str = "text", lang: str = "lang", most_rows: int = 12_000,
-                    most_groups: int = 60_000) -> LanguageModel:
+def learn_languages(labelled: DataFrame, text: str = "text", lang: str = "lang", most_rows: int = 3_000,
+                    most_groups: int = 15_000) -> LanguageModel:
     """Learn from texts with a known language.
 
-    At most about ``most_rows`` rows are used, picked by a hash of their text,
-    and the ``most_groups`` most frequent letter groups are kept.  Rows with a
-    null text or language are left out.
+    Of each language at most about ``most_rows`` rows are used, picked by a hash
+    of their text, and the ``most_groups`` most frequent letter groups are kept,
+    so a rare language is learnt however many texts the others have.  Rows with
+    a null text or language are left out.
     """
     rows = labelled.select(F.col(f"`{text}`").alias("text"), F.col(f"`{lang}`").alias("lang")).dropna()
-    share = min(1.0, most_rows / max(rows.count(), 1))
-    sample = rows.where(F.pmod(F.xxhash64("text"), F.lit(1_000_003)) < F.lit(share * 1_000_003))
+    place = F.pmod(F.xxhash64("text"), F.lit(1_000_003))
+    sizes = rows.groupBy("lang").agg(F.count("*").alias("rows"), F.min(place).alias("first"))
+    sample = rows.join(F.broadcast(sizes), "lang").where(
+        (place * F.col("rows") < F.lit(most_rows * 1_000_003)) | (place == F.col("first"))).select("text", "lang")
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in small_batches(batches, "text"):
@@ -104,16 +107,18 @@ def learn_languages(labelled: DataFrame, text: str = "text", lang: str = "lang",
 
     counts = (sample.mapInArrow(count, "lang string, kind string, item string, n bigint")
               .groupBy("kind", "item", "lang").agg(F.sum("n").alias("n")))
-    rows = counts.orderBy(F.desc("n"), "kind", "item", "lang").limit(most_groups).collect()
+    rank = F.row_number().over(Window.partitionBy("lang", "kind").orderBy(F.desc("n"), "item"))
+    rows = counts.withColumn("rank", rank).where(F.col("rank") <= most_groups).orderBy(F.desc("n"), "kind", "item", "lang").collect()
     languages = sorted({r.lang for r in rows})
+    column = {la: i for i, la in enumerate(languages)}
     scripts, groups = {}, {}
     for r in rows:
         into = scripts if r.kind == "script" else groups
-        into.setdefault(r.item, np.zeros(len(languages)))[languages.index(r.lang)] = r.n
-    counts = np.array([np.zeros(len(languages)), *groups.values()]) + 0.5
+        into.setdefault(r.item, np.zeros(len(languages), np.float32))[column[r.lang]] = r.n
+    counts = np.array([np.zeros(len(languages), np.float32), *groups.values()]) + np.float32(0.5)
     shares = {k: v / np.maximum(sum(scripts.values()), 1) for k, v in scripts.items()}
     return LanguageModel(languages, {k: v >= 0.001 for k, v in shares.items() if (v >= 0.001).any()},
-                         {g: i for i, g in enumerate(groups, 1)}, np.log(counts / counts.sum(0)))
+                         {g: i for i, g in enumerate(groups, 1)}, np.log(counts / counts.sum(0, dtype=float)).astype(np.float32))
 
 
 def best_path(scores: np.ndarray, starts: np.ndarray, switch: float = SWITCH) -> np.ndarray:
@@ -127,8 +132,8 @@ def best_path(scores: np.ndarray, starts: np.ndarray, switch: float = SWITCH) ->
     begin, sizes = starts[:-1][order], sizes[order]
     longest = int(sizes[0]) if len(sizes) else 0
     alive = np.searchsorted(-sizes, -np.arange(longest), side="left")  # texts with more than t words come first
-    came = np.zeros(scores.shape, np.int8)  # the language before each word, if the word has that of its column
-    own = np.arange(scores.shape[1], dtype=np.int8)
+    came = np.zeros(scores.shape, np.int16)  # the language before each word, if the word has that of its column
+    own = np.arange(scores.shape[1], dtype=np.int16)
     total = np.zeros((len(sizes), scores.shape[1]), np.float32)
     for t in range(longest):
         k = alive[t]
@@ -136,11 +141,11 @@ def best_path(scores: np.ndarray, starts: np.ndarray, switch: float = SWITCH) ->
         top = now.argmax(1)
         best = now[np.arange(k), top][:, None] - switch
         change = best > now
-        came[at] = np.where(change, top[:, None].astype(np.int8), own)
+        came[at] = np.where(change, top[:, None].astype(np.int16), own)
         now = np.where(change, best, now) + scores[at]
         total[:k] = now - now.max(1, keepdims=True)
-    path = np.zeros(len(scores), np.int8)
-    state = total.argmax(1).astype(np.int8)
+    path = np.zeros(len(scores), np.int16)
+    state = total.argmax(1).astype(np.int16)
     for t in range(longest - 1, -1, -1):
         k = alive[t]
         at = begin[:k] + t
@@ -172,17 +177,18 @@ def label_languages(docs: DataFrame, model: LanguageModel, text: str = "text", s
         number: dict[str, int] = {}  # words seen, by their row in the table of scores
         table = np.zeros((0, len(m.languages)), np.float32)
         for batch in small_batches(batches, text):
-            if len(number) > 1_000_000:
+            if len(number) * max(len(m.languages), 4) > 4_000_000:
                 number.clear()
             texts = [WORD.findall(t.lower()) if t else [] for t in batch.column(text).to_pylist()]
             new = [w for w in {w for words in texts for w in words} if w not in number]
             if new:
                 first = len(number)
                 number.update(zip(new, range(first, first + len(new))))
-                table = np.concatenate([table[:first], m.word_scores(new)])
+                step = 1 + 1_000_000 // len(m.languages)
+                table = np.concatenate([table[:first], *(m.word_scores(new[i:i + step]) for i in range(0, len(new), step))])
             ids = [number[w] for words in texts for w in words]
             starts = np.concatenate([[0], np.cumsum([len(x) for x in texts])])
-            path = best_path(table[ids], starts, switch) if ids else np.zeros(0, np.int8)
+            path = best_path(table[ids], starts, switch) if ids else np.zeros(0, np.int16)
             names, scores, spans = [], [], []
             for words, a, b in zip(texts, starts, starts[1:]):
                 if a == b:
