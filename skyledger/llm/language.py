@@ -22,7 +22,8 @@ from pyspark.sql import types as T
 
 from skyledger.llm.batches import small_batches
 
-WORD = re.compile(r"[^\W\d_]+")
+#: Long runs of letters, as scripts without spaces have them, are cut into several words.
+WORD = re.compile(r"[^\W\d_]{1,40}")
 SWITCH = 12.0
 #: First code points of blocks of letters, and the script they belong to.
 SCRIPTS = ((0x0000, "latin"), (0x0370, "greek"), (0x0400, "cyrillic"), (0x0530, "armenian"), (0x0590, "hebrew"),
@@ -40,7 +41,7 @@ def script_of(word: str) -> str:
 
 def letter_groups(word: str) -> list[str]:
     """Groups of three letters, with ``<`` and ``>`` marking the ends of the word."""
-    w = f"<{word[:40]}>"
+    w = f"<{word}>"
     return [w[i:i + 3] for i in range(len(w) - 2)]
 
 
