@@ -1,9 +1,19 @@
 """Public licence texts and notices that documents are compared with.
 
 Names are SPDX identifiers; names ending in ``notice`` are the short
-statements by which a text is put under a licence.
+statements by which a text is put under a licence, and names ending in
+``header`` those at the head of a source file.  Long licences are read from
+``license_files``.
 """
 
+import re
+from pathlib import Path
+
+_GNU_HEADER = """This {what} is free software{colon} you can redistribute it and/or modify it under the terms of the GNU
+{name} as published by the Free Software Foundation, either version {version} of the License, or (at your option) any
+later version. This {what} is distributed in the hope that it will be useful, but WITHOUT ANY WARRANTY; without even
+the implied warranty of MERCHANTABILITY or FITNESS FOR A PARTICULAR PURPOSE. See the GNU {name} for more details."""
+
 TEMPLATES = {
     "MIT": """Permission is hereby granted, free of charge, to any person obtaining a copy of this software and
 associated documentation files (the "Software"), to deal in the Software without restriction, including without
@@ -60,3 +70,35 @@ License for more details.""",
     "CC-BY-NC-4.0 notice": "Licensed under CC BY-NC 4.0.",
     "CC0-1.0 notice": "This work is dedicated to the public domain under CC0 1.0.",
 }
+
+TEMPLATES |= {
+    "BSD-3-Clause": TEMPLATES["BSD-2-Clause"].replace("THIS SOFTWARE IS PROVIDED BY", """3. Neither the name of the
+copyright holder nor the names of its contributors may be used to endorse or promote products derived from this software
+without specific prior written permission. THIS SOFTWARE IS PROVIDED BY"""),
+    "Unlicense": """This is free and unencumbered software released into the public domain. Anyone is free to copy,
+modify, publish, use, compile, sell, or distribute this software, either in source code form or as a compiled binary,
+for any purpose, commercial or non-commercial, and by any means. In jurisdictions that recognize copyright laws, the
+author or authors of this software dedicate any and all copyright interest in the software to the public domain. We make
+this dedication for the benefit of the public at large and to the detriment of our heirs and successors. We intend this
+dedication to be an overt act of relinquishment in perpetuity of all present and future rights to this software under
+copyright law. THE SOFTWARE IS PROVIDED "AS IS", WITHOUT WARRANTY OF ANY KIND, EXPRESS OR IMPLIED, INCLUDING BUT NOT
+LIMITED TO THE WARRANTIES OF MERCHANTABILITY, FITNESS FOR A PARTICULAR PURPOSE AND NONINFRINGEMENT. IN NO EVENT SHALL THE
+AUTHORS BE LIABLE FOR ANY CLAIM, DAMAGES OR OTHER LIABILITY, WHETHER IN AN ACTION OF CONTRACT, TORT OR OTHERWISE, ARISING
+FROM, OUT OF OR IN CONNECTION WITH THE SOFTWARE OR THE USE OR OTHER DEALINGS IN THE SOFTWARE.""",
+    "MPL-2.0-header": """This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0. If a copy
+of the MPL was not distributed with this file, You can obtain one at http://mozilla.org/MPL/2.0/.""",
+    "GPL-2.0-header": _GNU_HEADER.format(what="program", colon=";", name="General Public License", version="2"),
+    "LGPL-2.1-header": _GNU_HEADER.format(what="library", colon=";", name="Lesser General Public License", version="2.1"),
+    "LGPL-3.0-header": _GNU_HEADER.format(what="program", colon=":", name="Lesser General Public License", version="3"),
+    "AGPL-3.0-header": _GNU_HEADER.format(what="program", colon=":", name="Affero General Public License", version="3"),
+} | {path.stem: path.read_text() for path in sorted((Path(__file__).parent / "license_files").glob("*.txt"))}
+
+# The terms of the AGPL are those of the GPL but for section 13.
+_TERMS = TEMPLATES["GPL-3.0"][TEMPLATES["GPL-3.0"].index("TERMS AND CONDITIONS"):]
+TEMPLATES["AGPL-3.0"] = "GNU AFFERO GENERAL PUBLIC LICENSE Version 3, 19 November 2007 " + re.sub(
+    r"(?s)13\. Use with the GNU Affero.*?(?=14\. Revised)", """13. Remote Network Interaction; Use with the GNU General
+Public License. Notwithstanding any other provision of this License, if you modify the Program, your modified version must
+prominently offer all users interacting with it remotely through a computer network (if your version supports such
+interaction) an opportunity to receive the Corresponding Source of your version by providing access to the Corresponding
+Source from a network server at no charge, through some standard or customary means of facilitating copying of software.
+""", _TERMS).replace("GNU General Public License", "GNU Affero General Public License")

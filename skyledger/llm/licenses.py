@@ -101,7 +101,11 @@ def passages(pairs: list[tuple[bytes, bytes]], places: list[int], template: Temp
 
 
 def scan(words: list[bytes], templates: list[Template], known: frozenset, threshold: float = THRESHOLD) -> list[Found]:
-    """All passages of a text that are like a licence, best first."""
+    """All passages of a text that are like a licence, best first.
+
+    Where several templates fit the same passage, the one that exceeds the
+    threshold by most words is kept.
+    """
     pairs = word_pairs(words)
     hits = [i for i, p in enumerate(pairs) if p in known]
     found = []
@@ -117,8 +121,12 @@ def scan(words: list[bytes], templates: list[Template], known: frozenset, thresh
             shared = (Counter(pairs[start:end]) & t.pairs).total()
             dice = 2 * shared / (end - start + t.size)
             if dice >= threshold:
-                found.append(Found(t.name, dice, start, end + 1))
-    return sorted(found, key=lambda f: (-f.dice, f.license, f.start))
+                found.append(((dice - threshold) * (end - start + t.size), Found(t.name, dice, start, end + 1)))
+    kept: list[Found] = []
+    for _, f in sorted(found, key=lambda x: (-x[0], x[1].license, x[1].start)):
+        if all(2 * (min(f.end, k.end) - max(f.start, k.start)) <= min(f.end - f.start, k.end - k.start) for k in kept):
+            kept.append(f)
+    return sorted(kept, key=lambda f: (-f.dice, f.license, f.start))
 
 
 def find_licenses(docs: DataFrame, text: str = "text", texts: dict[str, str] | None = None,
