@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from skyledger.llm import decontaminate, language, licenses, packing, quality, secrets, toxicity, url_rules, warc
+from skyledger.llm import (decontaminate, language, licenses, packing, quality, secrets, toxicity, url_rules, warc,
+                           whitening)
 from skyledger.llm import near_duplicates as groups
 from skyledger.sources.tables import read_table
 
@@ -104,3 +105,25 @@ def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
     docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
     pieces = packing.token_pieces(docs, packing.vocabulary_path()).withColumnRenamed("id", "doc_id")
     return packing.pack_pieces(pieces)
+
+
+def whitened_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each embedding's coordinates along the 32 directions of greatest variance, scaled to equal variance.
+
+    Embeddings are read in steps of 1/64, so that their sums are whole numbers and
+    the squared distance from their mean, times the squared number of rows, is
+    exact; it is null where it doesn't fit a long.
+    """
+    rows = read_table(spark, data_dir, "embeddings").where(whitening.is_complete(F.col("embedding")))
+    steps = rows.select("vec_id", F.transform("embedding", lambda x: F.floor(x.cast("double") * 64) + 1_000_000).alias("steps"))
+    model = whitening.fit_whitening(steps, "steps")
+    whitened = whitening.whiten(steps, "steps", model)
+    n = F.lit(model.rows).cast("long")
+    apart = F.zip_with("steps", F.array(*(F.lit(int(s)) for s in model.sums)).cast("array<bigint>"),
+                       lambda x, s: F.try_subtract(F.try_multiply(n, x), s))
+    deviation = F.aggregate(apart, F.lit(0).cast("long"), lambda total, x: F.try_add(total, F.try_multiply(x, x)))
+    explained = F.array(*(F.lit(float(v) / model.total_variance) for v in model.variances)).cast("array<double>")
+    return (whitened.select("vec_id", deviation.alias("deviation"), F.posexplode("whitened").alias("place", "whitened"))
+            .select("vec_id", (F.col("place") + 1).alias("component"), n.alias("n"), "deviation", "whitened",
+                    F.get(explained, F.col("place")).alias("explained"),
+                    F.lit(whitening.identity_error(whitened)).alias("identity_error")))
