@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from skyledger.llm import (decontaminate, language, licenses, packing, quality, secrets, toxicity, url_rules, warc,
+from skyledger.llm import (decontaminate, importance, language, licenses, packing, quality, secrets, toxicity, url_rules, warc,
                            whitening)
 from skyledger.llm import near_duplicates as groups
 from skyledger.sources.tables import read_table
@@ -127,3 +127,10 @@ def whitened_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
             .select("vec_id", (F.col("place") + 1).alias("component"), n.alias("n"), "deviation", "whitened",
                     F.get(explained, F.col("place")).alias("explained"),
                     F.lit(whitening.identity_error(whitened)).alias("identity_error")))
+
+
+def target_like_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Five percent of the documents, drawn by how much they read like the benchmark's texts."""
+    docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
+    return importance.resample(docs, read_table(spark, data_dir, "benchmark").select("text")).select(
+        "doc_id", "n_features", "weight", "score", "rank")
