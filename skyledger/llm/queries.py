@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from skyledger.llm import (decontaminate, importance, language, licenses, packing, quality, secrets, toxicity, url_rules, warc,
-                           whitening)
+from skyledger.llm import (decontaminate, importance, language, licenses, packing, quality, secrets, sharding, toxicity,
+                           url_rules, warc, whitening)
 from skyledger.llm import near_duplicates as groups
 from skyledger.sources.tables import read_table
 
@@ -134,3 +134,17 @@ def target_like_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
     return importance.resample(docs, read_table(spark, data_dir, "benchmark").select("text")).select(
         "doc_id", "n_features", "weight", "score", "rank")
+
+
+def sharded_documents(spark: SparkSession, data_dir: str, shards: int = 24) -> DataFrame:
+    """Which shard each document goes to, so that a shard spans few languages, sources and lengths.
+
+    Documents of equal text, language, source and length lie side by side.
+    """
+    text = F.coalesce("text", F.lit(""))
+    docs = read_table(spark, data_dir, "documents").select(
+        "doc_id", "lang", "source", "n_chars", (F.octet_length(text) + 8).cast("long").alias("size"),
+        F.crc32(F.encode(text, "UTF-8")).alias("text_crc32"))
+    found = sharding.shard_by_curve(docs, ["lang", "source", "n_chars"], shards, ["text_crc32", "doc_id"])
+    return found.select("doc_id", "size", "text_crc32", F.lit("rows").alias("law"), "shard", "slot",
+                        F.lit(None).cast("int").alias("grown_shard"), "curve")
