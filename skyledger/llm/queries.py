@@ -123,7 +123,8 @@ def whitened_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
                        lambda x, s: F.try_subtract(F.try_multiply(n, x), s))
     deviation = F.aggregate(apart, F.lit(0).cast("long"), lambda total, x: F.try_add(total, F.try_multiply(x, x)))
     explained = F.array(*(F.lit(float(v) / model.total_variance) for v in model.variances)).cast("array<double>")
-    return (whitened.select("vec_id", deviation.alias("deviation"), F.posexplode("whitened").alias("place", "whitened"))
+    return (whitened.select("vec_id", deviation.alias("deviation"), "whitened")  # once a row, not once a component
+            .select("vec_id", "deviation", F.posexplode("whitened").alias("place", "whitened"))
             .select("vec_id", (F.col("place") + 1).alias("component"), n.alias("n"), "deviation", "whitened",
                     F.get(explained, F.col("place")).alias("explained"),
                     F.lit(whitening.identity_error(whitened)).alias("identity_error")))
