@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from skyledger.session import fresh_path
 from skyledger.sources.tables import read_table
-from skyledger.streaming import current
+from skyledger.streaming import alerts, current
 
 
 def _landing(data_dir: str) -> str:
@@ -55,3 +55,10 @@ def stream_latest_per_location(spark: SparkSession, data_dir: str) -> DataFrame:
     return current.read_latest_state(spark, f"{run}/state").select(
         "location_id", "doc_id", "last_updated", "temperature_c", "humidity",
         "condition_text", "us_epa_index")
+
+
+def stream_air_quality_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every run of unhealthy readings of each location, with its peaks and the time it cleared."""
+    run = fresh_path(spark, "stream_air_quality_alerts")
+    alerts.stream_alerts(spark, _landing(data_dir), f"{run}/alerts", f"{run}/checkpoint").awaitTermination()
+    return alerts.read_alerts(spark, f"{run}/alerts")
