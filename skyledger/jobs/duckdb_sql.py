@@ -6,6 +6,8 @@ print without a trailing ``.0`` (DuckDB already prints 0.0005 and 85.3167
 plainly), matching the key rule of the Spark side.
 """
 
+from skyledger.plans.weather import RAW_HOURLY_COLUMNS
+
 _TIME = "strptime(time, '%Y-%m-%d %H:%M')"
 
 
@@ -170,3 +172,31 @@ FROM weather_data w ASOF LEFT JOIN h
   ON w.location_name = h.name AND w.lat = h.lat AND w.lon = h.lon AND w.tz_id = h.tz_id
  AND w.last_updated >= h.ts
 """
+
+CANONICAL_HOURS = f"""
+SELECT * EXCLUDE (choice)
+FROM (SELECT *, row_number() OVER (
+        PARTITION BY name, lat, lon, tz_id, time
+        ORDER BY {', '.join(f'"{c}" DESC NULLS LAST' for c in ['localtime_epoch', *RAW_HOURLY_COLUMNS])}) AS choice
+      FROM weather_daily WHERE time IS NOT NULL)
+WHERE choice = 1
+"""
+
+COMPLETE_HOURS = f"""
+WITH history AS (
+    SELECT name, lat, lon, tz_id, country, {_TIME} AS time_recorded, 'history' AS source,
+           temp_c, humidity, pressure_mb, wind_kph, condition_text
+    FROM ({CANONICAL_HOURS})),
+current AS (
+    SELECT location_name AS name, lat, lon, tz_id, country, date_trunc('hour', last_updated) AS time_recorded,
+           'current' AS source, temperature_c AS temp_c, humidity, pressure_mb, wind_kph, condition_text
+    FROM weather_data
+    QUALIFY row_number() OVER (PARTITION BY location_name, lat, lon, tz_id, date_trunc('hour', last_updated)
+                               ORDER BY last_updated DESC, id DESC) = 1)
+SELECT * FROM history
+UNION ALL
+SELECT * FROM current c
+WHERE NOT EXISTS (FROM history h WHERE h.name IS NOT DISTINCT FROM c.name AND h.lat IS NOT DISTINCT FROM c.lat
+                  AND h.lon IS NOT DISTINCT FROM c.lon AND h.tz_id IS NOT DISTINCT FROM c.tz_id
+                  AND h.time_recorded = c.time_recorded)
+"""

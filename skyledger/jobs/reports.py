@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from skyledger.plans import reports, star
+from skyledger.plans import hours, reports, star
 from skyledger.sources.tables import read_table
 
 
@@ -123,3 +123,13 @@ def referential_integrity_check(spark: SparkSession, data_dir: str) -> DataFrame
 def unit_consistency_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """Readings whose paired units disagree."""
     return reports.unit_consistency_check(_readings(spark, data_dir))
+
+
+def canonical_hours(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Raw hourly rows of each place and hour's latest load only."""
+    return hours.canonical_hours(_raw(spark, data_dir))
+
+
+def complete_hours(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Hourly series of every place from history, filled up with current readings."""
+    return hours.complete_hours(_raw(spark, data_dir), _readings(spark, data_dir))

@@ -12,6 +12,7 @@ The current-readings table also keeps streams with different checkpoints apart.
 from __future__ import annotations
 
 import hashlib
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -70,7 +71,8 @@ def _overwrite_batch(df: DataFrame, table: str) -> None:
 
 def stream_current(spark: SparkSession, landing: str, target: str, checkpoint: str,
                    quarantine_path: str, trigger: dict | None = None,
-                   max_files: int | None = None) -> StreamingQuery:
+                   max_files: int | None = None,
+                   on_stored: Callable[[int], None] | None = None) -> StreamingQuery:
     """Append accepted readings to ``target`` with serial ids, batch by batch.
 
     A batch numbers its rows after the largest id stored before it (by
@@ -80,7 +82,9 @@ def stream_current(spark: SparkSession, landing: str, target: str, checkpoint: s
     place.  The checkpoint's path names the stream, so one with a new
     checkpoint leaves the rows of earlier ones alone.  ``target`` comes from
     :func:`create_readings_table`; rows loaded otherwise bear another stream
-    name.  One stream at a time may write to a table.
+    name.  One stream at a time may write to a table.  ``on_stored`` is called
+    with a batch's number once its rows are stored, before the checkpoint records
+    the batch; if it raises, the stream stops there and a restart replays the batch.
     """
     schema = spark.table(target).schema
     stream = hashlib.sha256(checkpoint.rstrip("/").encode()).hexdigest()[:16]
@@ -100,6 +104,8 @@ def stream_current(spark: SparkSession, landing: str, target: str, checkpoint: s
                                      name="id", offset=int(largest[epoch - 1]))
         _overwrite_batch(conform(numbered.drop("doc_id").withColumns(own), schema, TEXT_LIMITS), target)
         largest[epoch] = spark.table(target).where(this_one).agg(F.max("id")).first()[0] or largest[epoch - 1]
+        if on_stored:
+            on_stored(epoch)
 
     return (read_landed(spark, landing, max_files).writeStream
             .foreachBatch(write).option("checkpointLocation", checkpoint)

@@ -83,7 +83,7 @@ def test_star_matches_duckdb(spark, sf001, name):
                                   "missing_hours_report", "duplicate_load_report", "fan_out_places",
                                   "heat_runs", "rain_episodes", "temperature_change_lag",
                                   "rolling_24h_temperature", "unit_consistency_check",
-                                  "asof_current_to_history"])
+                                  "asof_current_to_history", "canonical_hours", "complete_hours"])
 def test_reports_match_duckdb(spark, sf001, name):
     compare_with_duckdb(spark, sf001, getattr(reports, name), getattr(duckdb_sql, name.upper()))
 
@@ -93,6 +93,7 @@ def test_reports_match_duckdb_on_odd_rows(spark, data_root):
     if not os.path.isdir(odd):
         pytest.skip("no odd-rows folder beside the scale folders")
     for name in ["fact_weather_data", "daily_district_summary", "rain_episodes", "heat_runs",
-                 "duplicate_load_report", "temperature_change_lag", "asof_current_to_history"]:
+                 "duplicate_load_report", "temperature_change_lag", "asof_current_to_history",
+                 "canonical_hours", "complete_hours"]:
         mod = star_jobs if hasattr(star_jobs, name) else reports
         compare_with_duckdb(spark, odd, getattr(mod, name), getattr(duckdb_sql, name.upper()))
