@@ -65,8 +65,13 @@ def create_readings_table(spark: SparkSession, name: str, location: str | None =
 
 
 def _overwrite_batch(df: DataFrame, table: str) -> None:
-    (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .insertInto(table))
+    """Replace only the partitions that ``df`` has rows for.
+
+    ``insertInto`` knows this mode as a setting and not as an option of the
+    writer; a batch has a session of its own, so the setting ends with it.
+    """
+    df.sparkSession.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
+    df.write.mode("overwrite").insertInto(table)
 
 
 def stream_current(spark: SparkSession, landing: str, target: str, checkpoint: str,
@@ -103,6 +108,7 @@ def stream_current(spark: SparkSession, landing: str, target: str, checkpoint: s
         numbered = global_row_number(flat.drop("location_id", "fetched_at"), order,
                                      name="id", offset=int(largest[epoch - 1]))
         _overwrite_batch(conform(numbered.drop("doc_id").withColumns(own), schema, TEXT_LIMITS), target)
+        spark.catalog.refreshTable(target)  # batches write through a session of their own; this one may know replaced files
         largest[epoch] = spark.table(target).where(this_one).agg(F.max("id")).first()[0] or largest[epoch - 1]
         if on_stored:
             on_stored(epoch)

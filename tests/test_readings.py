@@ -4,12 +4,13 @@ import datetime as dt
 import json
 
 import pytest
+from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
 from skyledger.operators import documents, sinks
 from skyledger.plans import loads
 from skyledger.plans.weather import AIR_QUALITY_FIELDS, CURRENT_FIELDS, CURRENT_LOCATION_FIELDS, RAW_HOURLY_FIELDS
-from skyledger.session import fresh_path
+from skyledger.session import ensure_database, fresh_name, fresh_path
 from skyledger.streaming import current
 
 SAMPLES = {"string": "x", "double": 1.5, "int": 1, "bigint": 1}
@@ -115,3 +116,31 @@ def test_a_replaced_table_stays_under_another_name(spark):
     assert sinks.replace_table(spark, spark.range(3), name) is None
     old = sinks.replace_table(spark, spark.range(5).withColumn("a", F.lit(1)), name)
     assert (spark.table(name).count(), spark.table(old).count()) == (5, 3)
+
+
+def test_a_stream_stopped_after_storing_a_batch_neither_loses_nor_repeats_rows(spark, landing):
+    ensure_database(spark, "raw")
+    table, folder = f"raw.{fresh_name('readings')}", fresh_path(spark, "stopped")
+    current.create_readings_table(spark, table)
+
+    def start(on_stored=None):
+        current.stream_current(spark, landing, table, f"{folder}/checkpoint", f"{folder}/rejects", max_files=1,
+                               on_stored=on_stored).awaitTermination()
+
+    def rows():
+        return {r.id: (r[current.BATCH], r.temperature_c) for r in spark.table(table).collect()}
+
+    def stop(batch):
+        if batch == 1:
+            raise RuntimeError("stopped for the test")
+
+    with pytest.raises(StreamingQueryException):
+        start(stop)
+    before = rows()
+    assert len(before) == 6 and {batch for batch, _ in before.values()} == {0, 1}  # batch 1 is stored but not recorded
+    start()
+    after = rows()
+    assert spark.table(table).count() == len(after) == 8
+    assert {i: r for i, r in after.items() if r[0] == 0} == {i: r for i, r in before.items() if r[0] == 0}
+    assert min(i for i, r in after.items() if r[0] > 0) > max(i for i, r in after.items() if r[0] == 0)
+    assert [r.doc_id for r in spark.read.parquet(f"{folder}/rejects").collect()] == [9]
