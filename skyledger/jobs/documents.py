@@ -25,10 +25,10 @@ def _current(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "current_docs")
 
 
-def quarantine_rejected(spark: SparkSession, checked: DataFrame, source: str) -> None:
+def quarantine_rejected(spark: SparkSession, checked: DataFrame, source: str, folder: str | None = None) -> None:
     """Keep the rejected documents of a landing table in its quarantine table."""
     quarantine(docs_ops.rejected(checked).withColumn("source", F.lit(source)),
-               f"{shared_dir(spark)}/quarantine/{source}")
+               f"{folder or shared_dir(spark) + '/rejected'}/{source}")
 
 
 def validate_history_docs(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -19,9 +19,9 @@ from skyledger.operators import documents as docs_ops
 from skyledger.operators.dimensional import assign_serial_ids as number_batch
 from skyledger.operators.sinks import materialize_table as store_table
 from skyledger.operators.sinks import append_table, quarantine, replace_table
-from skyledger.plans import loads, star
+from skyledger.plans import loads, reports, star
 from skyledger.plans.weather import RAW_HOURLY_COLUMNS
-from skyledger.session import ensure_database, fresh_name, shared_dir
+from skyledger.session import ensure_database, fresh_name, fresh_path, shared_dir
 from skyledger.sources import csv as csv_source
 from skyledger.sources.tables import read_table, scan_table as scan
 
@@ -109,8 +109,7 @@ def history_generic_load(spark: SparkSession, data_dir: str, as_of: dt.date | No
     day = _as_of(docs, as_of)
     _, wanted = loads.choose_requests(spark, locations, day, target)
     checked = loads.with_generic_checks(loads.requested(docs, wanted, day))
-    quarantine(checked.where(~F.col("accepted")).select("doc_id", "reason"),
-               f"{shared_dir(spark)}/quarantine/history_docs_generic")
+    quarantine_rejected(spark, checked, "history_docs_generic")
     _, rows = loads.history_generic_load(spark, locations, docs, day, target)
     return rows.drop(*loads.REQUEST)
 
@@ -169,12 +168,28 @@ def csv_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     return csv_source.quarantine_lines(read_table(spark, data_dir, "csv_lines"))
 
 
+def quarantine_overlong(spark: SparkSession, lines: DataFrame, folder: str | None = None) -> None:
+    """Keep lines with more fields than their file's header in the quarantine table of CSV lines."""
+    found = csv_source.quarantine_lines(lines).where(F.col("fields") > F.col("expected"))
+    quarantine(found.withColumns({"reason": F.lit("too_many_fields"), "source": F.lit("csv_lines")}),
+               f"{folder or shared_dir(spark) + '/rejected'}/csv_lines")
+
+
+def quarantine_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rejected documents and CSV lines per source, reason and day, from the tables that checking all of them fills."""
+    folder = fresh_path(spark, "quarantine")
+    history, current = (read_table(spark, data_dir, name) for name in ("history_docs", "current_docs"))
+    quarantine_rejected(spark, docs_ops.with_history_checks(history), "history_docs", folder)
+    quarantine_rejected(spark, docs_ops.with_current_checks(current), "current_docs", folder)
+    quarantine_overlong(spark, read_table(spark, data_dir, "csv_lines"), folder)
+    return reports.rejects_by_day([spark.read.parquet(f"{folder}/{name}") for name in ("history_docs", "current_docs", "csv_lines")])
+
+
 def csv_full_load(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Replace a table with the CSV exports; over-long lines go to quarantine."""
     lines = read_table(spark, data_dir, "csv_lines")
     target = target or _fresh_target(spark, "weather")
     rows = csv_source.read_csv_lines(lines)
-    quarantine(csv_source.quarantine_lines(lines).where(F.col("fields") > F.col("expected")),
-               f"{shared_dir(spark)}/quarantine/csv_lines")
+    quarantine_overlong(spark, lines)
     replace_table(spark, rows, target)
     return spark.table(target)

@@ -102,9 +102,10 @@ def explode_history(checked: DataFrame, keep: list[str] | None = None) -> DataFr
 
 
 def rejected(checked: DataFrame, extra: list[str] | None = None) -> DataFrame:
-    """Rejected documents with their reason, for a quarantine table."""
-    cols = ["doc_id", *(extra or []), "reason"]
-    return checked.where(~F.col("accepted")).select(*cols)
+    """Rejected documents with their reason and the UTC day on which they landed, for a quarantine table."""
+    landed = F.unix_seconds("fetched_at") if "fetched_at" in checked.columns else F.lit(None).cast("bigint")
+    day = F.date_from_unix_date(F.floor(landed / 86400).cast("int")).alias("day")
+    return checked.where(~F.col("accepted")).select("doc_id", *(extra or []), "reason", day)
 
 
 # ---------------------------------------------------------------- current ---

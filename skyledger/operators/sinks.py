@@ -16,6 +16,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from skyledger.session import fresh_path
+
 
 def table_exists(spark: SparkSession, name: str) -> bool:
     """True when the catalog holds ``name`` (an empty table counts)."""
@@ -36,17 +38,26 @@ def ensure_table(spark: SparkSession, name: str, ddl: str) -> bool:
 def quarantine(df: DataFrame, path: str) -> None:
     """Add rejected rows (with their reason) to the quarantine table at ``path``.
 
-    Rows that it holds already aren't added again, so a repeated load leaves it
-    as it is.  All writers of one table use the same columns.
+    The table is cut by ``day``, the date on which a row landed (NULL where
+    unknown).  Rows that it holds already aren't added again, so a repeated load
+    leaves it as it is; only the days of the new rows are searched for them.  All
+    writers of one table use the same columns.
     """
     spark = df.sparkSession
+    if "day" not in df.columns:
+        df = df.withColumn("day", F.lit(None).cast("date"))
+    found = fresh_path(spark, "rejects")
+    df.distinct().write.parquet(found)  # finding them may take long: do it once
+    rejects = spark.read.parquet(found)
+    days = [r.day for r in rejects.select("day").distinct().collect()]
     try:
-        stored = spark.read.parquet(path).select(*df.columns)
+        stored = spark.read.schema(rejects.schema).parquet(path)
     except AnalysisException as error:
         if error.getCondition() != "PATH_NOT_FOUND":
             raise
-        stored = df.limit(0)
-    df.subtract(stored).write.mode("append").parquet(path)
+        stored = rejects.limit(0)
+    stored = stored.where(F.col("day").isin([d for d in days if d]) | (F.col("day").isNull() if None in days else F.lit(False)))
+    rejects.subtract(stored.select(*rejects.columns)).write.mode("append").partitionBy("day").parquet(path)
 
 
 def loses_digits(source: T.DataType, target: T.DataType) -> bool:

@@ -17,10 +17,11 @@ from pyspark.sql import functions as F
 
 from skyledger.functions.json import json_has, json_path, with_parsed
 from skyledger.operators import documents as docs_ops
-from skyledger.operators.sinks import append_table, materialize_table, quarantine, table_exists
+from skyledger.operators.sinks import append_table, materialize_table, quarantine, replace_table, table_exists
 from skyledger.plans import star
 from skyledger.plans.weather import LOCATION_FIELDS, RAW_HOURLY_COLUMNS, RAW_HOURLY_FIELDS
 from skyledger.session import fresh_name
+from skyledger.sources import csv as csv_source
 from skyledger.sources.fetch import fetch_history
 
 REQUEST = ["location_id", "request_date"]
@@ -243,3 +244,17 @@ def replace_place_days(target: DataFrame, new_rows: DataFrame) -> DataFrame:
     cond = [F.col(f"o.{c}").eqNullSafe(F.col(f"n.{c}")) for c in PLACE_DAY]
     kept = old.join(days, cond, "left_anti").select(*[F.col(f"o.{c}") for c in target.columns])
     return kept.unionByName(new.drop("_date"))
+
+
+# ------------------------------------------------------------ csv files ---
+
+def csv_folder_load(spark: SparkSession, path: str, target: str, quarantine_path: str,
+                    types: dict[str, str] | None = None) -> str | None:
+    """Replace ``target`` with the rows of every CSV file under ``path``; returns what ``replace_table`` does.
+
+    Lines with more fields than their file's header go to ``quarantine_path``
+    with their file's name and their text.
+    """
+    lines = csv_source.file_lines(spark, path)
+    quarantine(csv_source.overlong_lines(lines).withColumn("reason", F.lit("too_many_fields")), quarantine_path)
+    return replace_table(spark, csv_source.typed_rows(lines, types), target)

@@ -8,6 +8,8 @@ rows to a partial aggregate, not to a single task.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -282,3 +284,21 @@ def epoch_local_times(readings: DataFrame) -> DataFrame:
         "id",
         epoch_to_local_time(F.col("localtime_epoch"), F.col("tz_id")).alias("local_from_epoch"),
         epoch_to_local_time(F.col("last_updated_epoch"), F.col("tz_id")).alias("updated_from_epoch"))
+
+
+#: Reasons for rejection in the order in which documents and lines are checked.
+CHECK_ORDER = ["status", "malformed_json", "missing_location_key", "no_forecastday", "missing_hour_key", "missing_key", "bad_time",
+               "too_many_fields"]
+
+
+def rejects_by_day(tables: list[DataFrame]) -> DataFrame:
+    """How many documents or lines the quarantine tables hold per source, reason and landing day.
+
+    One that several loaders rejected for different reasons counts once, under
+    the first check that it failed.
+    """
+    keys = ["source", "doc_id", "file_id", "line_no"]
+    rows = reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), tables)
+    order = F.array_position(F.array(*map(F.lit, CHECK_ORDER)), F.col("reason"))
+    return (rows.groupBy(*keys).agg(F.min_by(F.struct("reason", "day"), F.struct(order, "day")).alias("first"))
+            .groupBy("source", "first.reason", "first.day").agg(F.count(F.lit(1)).alias("rejected")))

@@ -140,3 +140,7 @@ TEXT_LIMITS = {
 
 # Place identity in the raw hourly table.
 PLACE = ["name", "lat", "lon", "tz_id", "country"]
+
+# Types of the columns of CSV exports, for those that hold no value.
+EXPORT_TYPES = {"lat": "double", "lon": "double", "temp_c": "double", "humidity": "bigint", "pressure_mb": "double",
+                "wind_kph": "double", "will_it_rain": "bigint"}
