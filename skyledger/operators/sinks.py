@@ -11,12 +11,12 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from skyledger.session import fresh_path
+from skyledger.sources.tables import read_or_empty
 
 
 def table_exists(spark: SparkSession, name: str) -> bool:
@@ -50,13 +50,7 @@ def quarantine(df: DataFrame, path: str) -> None:
     df.distinct().write.parquet(found)  # finding them may take long: do it once
     rejects = spark.read.parquet(found)
     days = [r.day for r in rejects.select("day").distinct().collect()]
-    try:
-        stored = spark.read.schema(rejects.schema).parquet(path)
-    except AnalysisException as error:
-        if error.getCondition() != "PATH_NOT_FOUND":
-            raise
-        stored = rejects.limit(0)
-    stored = stored.where(F.col("day").isin([d for d in days if d]) | (F.col("day").isNull() if None in days else F.lit(False)))
+    stored = read_or_empty(spark, path, rejects.schema).where(F.col("day").isin([d for d in days if d]) | (F.col("day").isNull() if None in days else F.lit(False)))
     rejects.subtract(stored.select(*rejects.columns)).write.mode("append").partitionBy("day").parquet(path)
 
 

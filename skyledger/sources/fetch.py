@@ -11,6 +11,7 @@ retried tasks and repeated actions call the service again.
 from __future__ import annotations
 
 import datetime as dt
+import http.client
 import urllib.error
 import urllib.parse
 import urllib.request
@@ -24,6 +25,7 @@ from skyledger.functions.urls import request_url
 
 FETCHED_SCHEMA = "status int, body string, fetched_at timestamp"
 REQUESTS_PER_CLIENT = 200
+NO_ANSWER = 0  # status of a request that the service did not answer
 
 
 class HttpClient:
@@ -43,6 +45,8 @@ class HttpClient:
                 return resp.status, resp.read().decode("utf-8")
         except urllib.error.HTTPError as err:
             return err.code, err.read().decode("utf-8", "replace")
+        except (OSError, http.client.HTTPException) as err:  # no connection, or one that broke off
+            return NO_ANSWER, type(err).__name__
 
 
 class HttpTransport:

@@ -11,11 +11,11 @@ one that is replayed replaces them.
 
 from __future__ import annotations
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from skyledger.sources.tables import read_or_empty
 from skyledger.streaming.current import BATCH, accepted_rows, read_landed
 
 UNHEALTHY = 4  # US EPA index
@@ -75,15 +75,6 @@ def join_pieces(days: DataFrame) -> DataFrame:
     return inner.unionByName(joined)
 
 
-def _stored(spark: SparkSession, schema: str, path: str) -> DataFrame:
-    try:
-        return spark.read.schema(schema).parquet(path)
-    except AnalysisException as error:
-        if error.getCondition() != "PATH_NOT_FOUND":
-            raise
-        return spark.createDataFrame([], schema)
-
-
 def stream_alerts(spark: SparkSession, landing: str, folder: str, checkpoint: str, trigger: dict | None = None,
                   max_files: int | None = None) -> StreamingQuery:
     """Keep the alerts in ``folder`` up to date with the documents landed; read them with :func:`read_alerts`."""
@@ -98,7 +89,7 @@ def stream_alerts(spark: SparkSession, landing: str, folder: str, checkpoint: st
             "location_id", "last_updated_epoch", "fetched_at", "doc_id", "us_epa_index", "pm2_5",
             F.floor(F.col("last_updated_epoch") / DAY).alias("day"), number)
         write(landed, "readings")
-        readings = _stored(spark, READING, f"{folder}/readings").where(F.col(BATCH) <= epoch)
+        readings = read_or_empty(spark, READING, f"{folder}/readings").where(F.col(BATCH) <= epoch)
         touched = readings.where(F.col(BATCH) == epoch).select(*PLACE_DAY).distinct()
         pieces = daily_pieces(readings.join(touched, PLACE_DAY, "left_semi"))
         write(touched.join(pieces, PLACE_DAY, "left").select("*", number), "pieces")  # a day may have lost its last piece
@@ -114,6 +105,6 @@ def read_alerts(spark: SparkSession, folder: str) -> DataFrame:
     NULL while it lasts.
     """
     latest = F.max_by(F.struct("first_epoch", "pieces"), BATCH).alias("_latest")
-    days = _stored(spark, PIECES, f"{folder}/pieces").groupBy(*PLACE_DAY).agg(latest)
+    days = read_or_empty(spark, PIECES, f"{folder}/pieces").groupBy(*PLACE_DAY).agg(latest)
     return join_pieces(days.select(*PLACE_DAY, "_latest.*")).select("location_id", "started_epoch", "last_epoch", "cleared_epoch", "readings",
                                     "peak_us_epa_index", "peak_pm2_5")

@@ -14,7 +14,7 @@ from __future__ import annotations
 import hashlib
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -65,13 +65,32 @@ def create_readings_table(spark: SparkSession, name: str, location: str | None =
 
 
 def _overwrite_batch(df: DataFrame, table: str) -> None:
-    """Replace only the partitions that ``df`` has rows for.
-
-    ``insertInto`` knows this mode as a setting and not as an option of the
-    writer; a batch has a session of its own, so the setting ends with it.
+    """Replace only the partitions that ``df`` has rows for; ``insertInto`` knows this mode as a setting, not as an option."""
+    conf, mode = df.sparkSession.conf, "spark.sql.sources.partitionOverwriteMode"
+    before = conf.get(mode)
+    conf.set(mode, "dynamic")
+    try:
+        df.write.mode("overwrite").insertInto(table)
+    finally:
+        conf.set(mode, before)
+
+
+def store_readings(spark: SparkSession, rows: DataFrame, target: str, stream: str, batch: int, order: list[Column],
+                   start: int | None = None) -> DataFrame:
+    """Number readings after the largest id stored, or after ``start``, and store them as the batch's own partition.
+
+    Types and text lengths are checked by the job that writes.  Columns that the
+    table lacks aren't stored.  Returns the numbered rows.
     """
-    df.sparkSession.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
-    df.write.mode("overwrite").insertInto(table)
+    table = spark.table(target)
+    if start is None:
+        own = (F.col(STREAM) == stream) & (F.col(BATCH) == batch)
+        start = table.where(~own).agg(F.max("id")).first()[0] or 0
+    numbered = global_row_number(rows, order, name="id", offset=int(start))
+    stored = numbered.withColumns({STREAM: F.lit(stream), BATCH: F.lit(batch).cast("bigint")})
+    _overwrite_batch(conform(stored.select(*(c for c in stored.columns if c in table.columns)), table.schema, TEXT_LIMITS), target)
+    spark.catalog.refreshTable(target)  # batches write through a session of their own; this one may know replaced files
+    return numbered
 
 
 def stream_current(spark: SparkSession, landing: str, target: str, checkpoint: str,
@@ -91,7 +110,6 @@ def stream_current(spark: SparkSession, landing: str, target: str, checkpoint: s
     with a batch's number once its rows are stored, before the checkpoint records
     the batch; if it raises, the stream stops there and a restart replays the batch.
     """
-    schema = spark.table(target).schema
     stream = hashlib.sha256(checkpoint.rstrip("/").encode()).hexdigest()[:16]
     largest: dict[int, int] = {}  # id after each batch of this run
 
@@ -105,10 +123,7 @@ def stream_current(spark: SparkSession, landing: str, target: str, checkpoint: s
         if epoch - 1 not in largest:  # only the first batch of a run looks through the table
             largest[epoch - 1] = stored.where(~this_one).agg(F.max("id")).first()[0] or 0
         order = [F.col(c).asc_nulls_last() for c in ["last_updated", "location_name", "doc_id"]]
-        numbered = global_row_number(flat.drop("location_id", "fetched_at"), order,
-                                     name="id", offset=int(largest[epoch - 1]))
-        _overwrite_batch(conform(numbered.drop("doc_id").withColumns(own), schema, TEXT_LIMITS), target)
-        spark.catalog.refreshTable(target)  # batches write through a session of their own; this one may know replaced files
+        store_readings(spark, flat, target, stream, epoch, order, largest[epoch - 1])
         largest[epoch] = spark.table(target).where(this_one).agg(F.max("id")).first()[0] or largest[epoch - 1]
         if on_stored:
             on_stored(epoch)
