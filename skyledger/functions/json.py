@@ -56,12 +56,12 @@ def _has(doc: Column, path: str) -> Column:
 def json_value(doc: Column, dtype: str, *steps: str | int) -> Column:
     """Value at path cast to ``dtype``; missing, null or unconvertible gives NULL.
 
-    Integral types accept whole numbers written with a fraction (``65.0``).
+    Integral types accept numbers written with a fraction (``65.0``), rounded, and
+    keep every digit of whole ones.
     """
     path = _path(*steps)
     if dtype in ("int", "bigint"):
-        num = F.try_variant_get(doc, path, "double")
-        return F.round(num).cast(dtype)
+        return F.round(F.try_variant_get(doc, path, "decimal(38,18)")).try_cast(dtype)
     return F.try_variant_get(doc, path, dtype)
 
 

@@ -60,6 +60,13 @@ def flatten_current(spark: SparkSession, data_dir: str) -> DataFrame:
     return docs_ops.flatten_current(checked, air_quality=False, keep=["doc_id"])
 
 
+def flatten_current_epoch(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Accepted current readings with local times worked out from their epochs."""
+    checked = docs_ops.with_current_checks(_current(spark, data_dir), air_quality=False, from_epoch=True)
+    quarantine_rejected(spark, checked, "current_docs_epoch")
+    return docs_ops.flatten_current(checked, air_quality=False, keep=["doc_id"], from_epoch=True)
+
+
 def flatten_air_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Accepted current readings as 42 typed columns plus doc_id."""
     checked = docs_ops.with_current_checks(_current(spark, data_dir), air_quality=True)

@@ -20,7 +20,7 @@ from skyledger.operators.dimensional import assign_serial_ids as number_batch
 from skyledger.operators.sinks import materialize_table as store_table
 from skyledger.operators.sinks import append_table, quarantine, replace_table
 from skyledger.plans import loads, reports, star
-from skyledger.plans.weather import RAW_HOURLY_COLUMNS
+from skyledger.plans.weather import GENERIC_HOURLY_COLUMNS, RAW_HOURLY_COLUMNS
 from skyledger.session import ensure_database, fresh_name, fresh_path, shared_dir
 from skyledger.sources import csv as csv_source
 from skyledger.sources.tables import read_table, scan_table as scan
@@ -103,7 +103,7 @@ def history_daily_load(spark: SparkSession, data_dir: str, as_of: dt.date | None
 
 def history_generic_load(spark: SparkSession, data_dir: str, as_of: dt.date | None = None,
                          target: str | None = None) -> DataFrame:
-    """Schema-agnostic history load into a target (first run: backfill)."""
+    """Schema-agnostic history load into a target (first run: backfill); its rows in the columns that every run has."""
     locations, docs = _inputs(spark, data_dir)
     target = target or _fresh_target(spark, "weather_daily_generic")
     day = _as_of(docs, as_of)
@@ -111,7 +111,7 @@ def history_generic_load(spark: SparkSession, data_dir: str, as_of: dt.date | No
     checked = loads.with_generic_checks(loads.requested(docs, wanted, day))
     quarantine_rejected(spark, checked, "history_docs_generic")
     _, rows = loads.history_generic_load(spark, locations, docs, day, target)
-    return rows.drop(*loads.REQUEST)
+    return rows.select(*GENERIC_HOURLY_COLUMNS)
 
 
 def request_url(spark: SparkSession, data_dir: str, as_of: dt.date | None = None,

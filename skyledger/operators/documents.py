@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from skyledger.functions.json import json_has, json_path, json_value, with_parsed
-from skyledger.functions.times import parse_local_time
+from skyledger.functions.times import epoch_to_local_time, parse_local_time
 from skyledger.plans.weather import (
     AIR_QUALITY_FIELDS,
     CURRENT_FIELDS,
@@ -111,20 +111,25 @@ def rejected(checked: DataFrame, extra: list[str] | None = None) -> DataFrame:
 # ---------------------------------------------------------------- current ---
 
 
-def with_current_checks(docs: DataFrame, air_quality: bool = True,
-                        body: str = "body", status: str = "status") -> DataFrame:
+#: Local times that can be worked out from the epoch of the same name.
+_LOCAL_TIMES = ("localtime", "last_updated")
+
+
+def with_current_checks(docs: DataFrame, air_quality: bool = True, body: str = "body", status: str = "status",
+                        from_epoch: bool = False) -> DataFrame:
     """Add ``accepted``, ``reason`` and the parsed document for current readings.
 
     Accepted: status 200, valid JSON, every location and current key read
     present (explicit nulls allowed), and both local times parse.  With
     ``air_quality``, an ``air_quality`` object that is present must hold all
-    eight of its keys; an absent one gives NULL columns.
+    eight of its keys; an absent one gives NULL columns.  With ``from_epoch``
+    neither local time is read, so it may be missing or unreadable.
     Reasons in order: status, malformed_json, missing_key, bad_time.
     """
     parsed = with_parsed(docs, body, _DOC)
     doc = F.col(_DOC)
-    keys = [json_has(doc, "location", *p) for _, p, _ in CURRENT_LOCATION_FIELDS]
-    keys += [json_has(doc, "current", *p) for _, p, _ in CURRENT_FIELDS]
+    keys = [json_has(doc, base, *p) for base, fields in (("location", CURRENT_LOCATION_FIELDS), ("current", CURRENT_FIELDS))
+            for name, p, _ in fields if not (from_epoch and name in _LOCAL_TIMES)]
     if air_quality:
         aq = F.try_variant_get(doc, json_path("current", "air_quality"), "variant")
         aq_absent = aq.isNull() | F.is_variant_null(aq)
@@ -134,6 +139,8 @@ def with_current_checks(docs: DataFrame, air_quality: bool = True,
         parse_local_time(json_value(doc, "string", "location", "localtime")).isNotNull()
         & parse_local_time(json_value(doc, "string", "current", "last_updated")).isNotNull()
     )
+    if from_epoch:
+        times_ok = F.lit(True)
     reason = (
         F.when(F.col(status).isNull() | (F.col(status) != 200), F.lit("status"))
         .when(doc.isNull(), F.lit("malformed_json"))
@@ -148,13 +155,14 @@ def validate_current(docs: DataFrame, air_quality: bool = True) -> DataFrame:
     return with_current_checks(docs, air_quality).select("doc_id", "accepted", "reason")
 
 
-def flatten_current(checked: DataFrame, air_quality: bool = False,
-                    keep: list[str] | None = None) -> DataFrame:
+def flatten_current(checked: DataFrame, air_quality: bool = False, keep: list[str] | None = None,
+                    from_epoch: bool = False) -> DataFrame:
     """One flat typed row per accepted current reading.
 
     34 columns (``name`` as location_name, ``temp_c/f`` as temperature_c/f,
     ``condition.text/code`` as condition_text/code, both local times parsed),
-    plus the six pollutants and two indexes with ``air_quality``.
+    plus the six pollutants and two indexes with ``air_quality``.  With
+    ``from_epoch`` the local times are those of the epochs in the reading's zone.
     """
     doc = F.col(_DOC)
     cols = [_read(doc, ("location",), p, t).alias(n) for n, p, t in CURRENT_LOCATION_FIELDS]
@@ -162,7 +170,10 @@ def flatten_current(checked: DataFrame, air_quality: bool = False,
     if air_quality:
         cols += [_read(doc, ("current", "air_quality"), p, t).alias(n)
                  for n, p, t in AIR_QUALITY_FIELDS]
-    return checked.where(F.col("accepted")).select(*(keep or []), *cols)
+    flat = checked.where(F.col("accepted")).select(*(keep or []), *cols)
+    if from_epoch:
+        flat = flat.withColumns({c: epoch_to_local_time(F.col(f"{c}_epoch"), F.col("tz_id")) for c in _LOCAL_TIMES})
+    return flat
 
 
 # ------------------------------------------------------- generic flattening ---

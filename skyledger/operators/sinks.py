@@ -88,6 +88,14 @@ def conform(df: DataFrame, schema: T.StructType, strict_text: dict[str, int] | N
     return df.select(*cols)
 
 
+def add_columns(spark: SparkSession, name: str, schema: T.StructType) -> None:
+    """Give a table the columns of ``schema`` that it lacks; they are NULL in its rows."""
+    known = {c.lower() for c in spark.table(name).columns}
+    new = [f"`{f.name}` {f.dataType.simpleString()}" for f in schema.fields if f.name.lower() not in known]
+    if new:
+        spark.sql(f"ALTER TABLE {name} ADD COLUMNS ({', '.join(new)})")
+
+
 def append_table(spark: SparkSession, df: DataFrame, name: str) -> None:
     """Append by column name, creating the table on first write.
 

@@ -17,9 +17,9 @@ from pyspark.sql import functions as F
 
 from skyledger.functions.json import json_has, json_path, with_parsed
 from skyledger.operators import documents as docs_ops
-from skyledger.operators.sinks import append_table, materialize_table, quarantine, replace_table, table_exists
+from skyledger.operators.sinks import add_columns, append_table, materialize_table, quarantine, replace_table, table_exists
 from skyledger.plans import star
-from skyledger.plans.weather import LOCATION_FIELDS, RAW_HOURLY_COLUMNS, RAW_HOURLY_FIELDS
+from skyledger.plans.weather import GENERIC_HOURLY_COLUMNS, GENERIC_HOURLY_FIELDS, LOCATION_FIELDS, RAW_HOURLY_COLUMNS
 from skyledger.session import fresh_name
 from skyledger.sources import csv as csv_source
 from skyledger.sources.fetch import fetch_history
@@ -114,7 +114,7 @@ def with_generic_checks(history_docs: DataFrame) -> DataFrame:
     """Lenient acceptance: status 200, valid JSON, a location, a non-empty forecastday."""
     doc = F.col("_doc")
     days = F.try_variant_get(doc, json_path("forecast", "forecastday"), "array<variant>")
-    reason = (F.when(F.col("status") != 200, F.lit("status"))
+    reason = (F.when(F.col("status").isNull() | (F.col("status") != 200), F.lit("status"))
               .when(doc.isNull(), F.lit("malformed_json"))
               .when(~json_has(doc, "location"), F.lit("missing_location"))
               .when(F.coalesce(F.size(days), F.lit(-1)) <= 0, F.lit("no_forecastday")))
@@ -132,15 +132,17 @@ def generic_rows(checked: DataFrame, wanted: DataFrame, sep: str = "_") -> DataF
     found = docs_ops.attach_parent_fields(flat, LOCATION_FIELDS)
     # known columns keep their types on every run, whatever values this one has
     known = [(F.col(name) if name in found.columns else F.lit(None)).cast(kind).alias(name)
-             for name, _, kind in RAW_HOURLY_FIELDS]
-    return found.select(*REQUEST, *known, *(c for c in found.columns if c not in {*RAW_HOURLY_COLUMNS, *REQUEST}))
+             for name, _, kind in GENERIC_HOURLY_FIELDS]
+    return found.select(*REQUEST, *known, *(c for c in found.columns if c not in {*GENERIC_HOURLY_COLUMNS, *REQUEST}))
 
 
 def history_generic_load(spark: SparkSession, locations: DataFrame, history_docs: DataFrame,
                          as_of: dt.date, target: str) -> tuple[str, DataFrame]:
-    """Probe, choose, flatten every hourly key by path and append by name."""
+    """Probe, choose, flatten every hourly key by path and append by name; keys new to the target become its columns."""
     branch, wanted = choose_requests(spark, locations, as_of, target)
     rows = generic_rows(with_generic_checks(requested(history_docs, wanted, as_of)), wanted)
+    if table_exists(spark, target):
+        add_columns(spark, target, rows.drop(*REQUEST).schema)
     append_table(spark, rows.drop(*REQUEST), target)
     return branch, rows
 

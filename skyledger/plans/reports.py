@@ -177,12 +177,19 @@ def approx_temperature_quantiles(raw: DataFrame, accuracy: int = 10000) -> DataF
                     F.col("_q")[2].alias("p95")))
 
 
+SKETCHED = 10_000  # texts in a sketch
+
+
 def approx_top_conditions(raw: DataFrame, top: int = 10) -> DataFrame:
-    """Most frequent condition texts, counted in one partial-aggregating pass."""
-    return (raw.where(F.col("condition_text").isNotNull())
-            .groupBy("condition_text").agg(F.count(F.lit(1)).alias("hours"))
-            .orderBy(F.col("hours").desc(), F.col("condition_text"))
-            .limit(top))
+    """Most frequent condition texts with their estimated number of rows.
+
+    Each task keeps a sketch of ``SKETCHED`` texts at most, however many there
+    are, and only the sketches are merged.  An estimate is off by far less than a
+    hundredth of all rows.
+    """
+    found = raw.where(F.col("condition_text").isNotNull()).agg(
+        F.expr(f"approx_top_k(condition_text, {top}, {SKETCHED})").alias("texts"))
+    return found.select(F.inline("texts").alias("condition_text", "hours"))
 
 
 def stratified_sample(raw: DataFrame, fraction: float = 0.01, seed: int = 42) -> DataFrame:

@@ -59,6 +59,14 @@ HOUR_FIELDS = [
 RAW_HOURLY_FIELDS = LOCATION_FIELDS + HOUR_FIELDS
 RAW_HOURLY_COLUMNS = [name for name, _, _ in RAW_HOURLY_FIELDS]
 
+# Columns that the schema-agnostic loader gives on every run, whatever keys its documents hold.
+GENERIC_HOURLY_FIELDS = RAW_HOURLY_FIELDS + [
+    ("time_epoch", ("time_epoch",), "bigint"),
+    ("condition_code", ("condition", "code"), "bigint"),
+    ("is_day", ("is_day",), "bigint"),
+]
+GENERIC_HOURLY_COLUMNS = [name for name, _, _ in GENERIC_HOURLY_FIELDS]
+
 # Location fields read from a current-reading document (region is not kept).
 CURRENT_LOCATION_FIELDS = [
     ("location_name", ("name",), "string"),
