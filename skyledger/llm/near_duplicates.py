@@ -225,10 +225,10 @@ def _small(rows: DataFrame) -> DataFrame:
 
 
 def group_copies(docs: DataFrame, id_column: str = "doc_id", text: str = "text", threshold: float = 0.8) -> DataFrame:
-    """Return each document's id, ``class_id``, ``class_size`` and ``n_links``.
+    """Return each document's id, ``class_id`` and ``class_size``.
 
-    ``class_id`` is the smallest id of the documents in the class, and
-    ``n_links`` the number of other texts found similar to the document's own.
+    ``class_id`` is the smallest id of the documents in the class.  Pairs within
+    a class aren't all compared, so there is no count of a text's links.
     Documents whose texts are equal are always in one class, texts without
     words included; a document with a null text is alone.  Repeated rows are
     all returned.  Intermediate tables go to the session's shared folder.
@@ -277,16 +277,15 @@ def group_copies(docs: DataFrame, id_column: str = "doc_id", text: str = "text",
     ends = (more.join(apart.select(F.col("digest").alias("src"), F.col("root").alias("a")), "src")
             .join(apart.select(F.col("digest").alias("dst"), F.col("root").alias("b")), "dst"))
     joined = connected_components(ends.select(F.col("a").alias("src"), F.col("b").alias("dst")))
-    degree = (links.unionByName(more).select(F.explode(F.array("src", "dst")).alias("digest"))
-              .groupBy("digest").agg(F.count("*").alias("n_links")))
-    classes = store(degree.join(stars, "digest", "left").withColumn("root", F.coalesce("root", "digest"))
+    linked = links.unionByName(more).select(F.explode(F.array("src", "dst")).alias("digest")).distinct()
+    classes = store(linked.join(stars, "digest", "left").withColumn("root", F.coalesce("root", "digest"))
                     .join(_small(joined.select(F.col("node").alias("root"), "label")), "root", "left")
-                    .select("digest", F.coalesce("label", "root").alias("root"), "n_links"), "classes")
+                    .select("digest", F.coalesce("label", "root").alias("root")), "classes")
     # a null text is told apart by its own id
     rooted = (sketches.select("id", "digest").join(classes, "digest", "left")
-              .select("id", F.coalesce("root", "digest").alias("root"), F.coalesce("n_links", F.lit(0)).alias("n_links")))
+              .select("id", F.coalesce("root", "digest").alias("root")))
     named = rooted.groupBy("root").agg(F.min("id").alias("class_id"), F.count("*").alias("class_size")).where("class_size > 1")
     alone = F.col("class_id").isNull() | F.col("root").isNull()
     return rooted.join(named, "root", "left").select(
         F.col("id").alias(id_column), F.when(alone, F.col("id")).otherwise(F.col("class_id")).alias("class_id"),
-        F.when(alone, F.lit(1)).otherwise(F.col("class_size")).cast("long").alias("class_size"), "n_links")
+        F.when(alone, F.lit(1)).otherwise(F.col("class_size")).cast("long").alias("class_size"))
