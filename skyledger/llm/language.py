@@ -8,7 +8,6 @@ amount, cuts a mixed text into spans of one language each.
 
 from __future__ import annotations
 
-import re
 from bisect import bisect_right
 from collections import Counter
 from collections.abc import Iterator
@@ -16,6 +15,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import regex
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -23,7 +23,7 @@ from pyspark.sql import types as T
 from skyledger.llm.batches import small_batches
 
 #: Long runs of letters, as scripts without spaces have them, are cut into several words.
-WORD = re.compile(r"[^\W\d_]{1,40}")
+WORD = regex.compile(r"\p{L}[\p{L}\p{M}]{0,39}")
 SWITCH = 12.0
 #: First code points of blocks of letters, and the script they belong to.
 SCRIPTS = ((0x0000, "latin"), (0x0370, "greek"), (0x0400, "cyrillic"), (0x0530, "armenian"), (0x0590, "hebrew"),
@@ -111,6 +111,8 @@ def learn_languages(labelled: DataFrame, text: str = "text", lang: str = "lang",
     rank = F.row_number().over(Window.partitionBy("lang", "kind").orderBy(F.desc("n"), "item"))
     rows = counts.withColumn("rank", rank).where(F.col("rank") <= most_groups).orderBy(F.desc("n"), "kind", "item", "lang").collect()
     languages = sorted({r.lang for r in rows})
+    if not languages:
+        return LanguageModel([], {}, {}, np.zeros((1, 0), np.float32))
     column = {la: i for i, la in enumerate(languages)}
     scripts, groups = {}, {}
     for r in rows:
@@ -161,8 +163,8 @@ def label_languages(docs: DataFrame, model: LanguageModel, text: str = "text", s
     ``lang_spans`` lists (lang, first word, last word + 1, letters) in order;
     ``lang_pred`` is the language with the most letters, ties going to the
     first in the alphabet, and ``score`` its share of them.  Null texts and
-    texts without a letter get ``und``, 0 and no spans.  Input columns of these
-    names are replaced.
+    texts without a letter get ``und``, 0 and no spans, as do all texts if the
+    model knows no language.  Input columns of these names are replaced.
     """
     added = ("lang_pred", "score", "lang_spans")
     kept = [c for c in docs.columns if c.lower() not in added]
@@ -209,5 +211,6 @@ def label_languages(docs: DataFrame, model: LanguageModel, text: str = "text", s
                  pa.array(spans, arrow_span)], [*kept, *added])
 
     if not model.languages:
-        raise ValueError("the model knows no language; learn it from texts with a known one")
+        return docs.select(*(F.col(f"`{c}`") for c in kept), F.lit("und").alias("lang_pred"), F.lit(0.0).alias("score"),
+                           F.array().cast(span).alias("lang_spans"))
     return docs.select(*(F.col(f"`{c}`") for c in kept)).mapInArrow(label, schema)
