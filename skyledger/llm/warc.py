@@ -16,6 +16,7 @@ import struct
 import uuid
 from collections.abc import Iterator
 from datetime import datetime, timezone
+from urllib.parse import quote, unquote
 
 import pyarrow as pa
 import pyarrow.fs
@@ -39,6 +40,11 @@ def payload_digest(payload: bytes) -> str:
     return base64.b32encode(hashlib.sha1(payload).digest()).decode()
 
 
+def _line(value: str | None) -> str | None:
+    """A page id as a header value: characters that could end the line, and ``%``, are percent-encoded."""
+    return value if value is None or value.isalnum() else quote(value, safe=" !\"#$&'()*+,/:;<=>?@[\\]^`{|}~")
+
+
 def write_record(page_id: str | None, url: str | None, payload: bytes, refers_to: str | None, date: str) -> tuple[str, bytes]:
     """A WARC record and its id; a revisit has no body and names the page that has it."""
     record_id = f"urn:uuid:{uuid.uuid4()}"
@@ -46,8 +52,8 @@ def write_record(page_id: str | None, url: str | None, payload: bytes, refers_to
     head = {
         "WARC-Type": "response" if refers_to is None else "revisit", "WARC-Record-ID": f"<{record_id}>", "WARC-Date": date,
         "WARC-Target-URI": None if url is None else "".join(c if c > " " else f"%{ord(c):02X}" for c in url),
-        "WARC-Payload-Digest": f"sha1:{payload_digest(payload)}", "X-Payload-Length": len(payload), "X-Page-ID": page_id,
-        "X-Refers-To-Page-ID": refers_to, "Content-Length": len(block),
+        "WARC-Payload-Digest": f"sha1:{payload_digest(payload)}", "X-Payload-Length": len(payload), "X-Page-ID": _line(page_id),
+        "X-Refers-To-Page-ID": _line(refers_to), "Content-Length": len(block),
         "WARC-Profile": refers_to and "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest",
         "Content-Type": "application/http;msgtype=response",
     }
@@ -195,8 +201,9 @@ def read_archives(index: DataFrame) -> DataFrame:
                     digest = head["WARC-Payload-Digest"].removeprefix("sha1:")
                     if payload is not None and payload_digest(payload) != digest:
                         raise ValueError(f"{head['WARC-Record-ID']} in {row['archive']} is damaged")
-                    records.append((head["WARC-Record-ID"].strip("<>"), head.get("X-Page-ID"), head.get("WARC-Target-URI"),
-                                    head["WARC-Type"], head.get("X-Refers-To-Page-ID"), int(head["X-Payload-Length"]), digest, payload))
+                    page, owner = (head.get(h) and unquote(head[h]) for h in ("X-Page-ID", "X-Refers-To-Page-ID"))
+                    records.append((head["WARC-Record-ID"].strip("<>"), page, head.get("WARC-Target-URI"),
+                                    head["WARC-Type"], owner, int(head["X-Payload-Length"]), digest, payload))
                 yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(zip(*records), kinds)], names)
 
     frames = index.select("archive", "frame").distinct()

@@ -66,3 +66,24 @@ def test_defined_results_of_odd_texts(spark):
     assert languages[1] == languages[2] == languages[5] == ("und", 0.0) and languages[4] == ("en", 1.0)
     hits = {r.doc_id: (r.n_hit, r["items"]) for r in OPERATORS["decontaminate"](spark, docs).collect()}
     assert hits[4] == (22, ["4"]) and hits[1] == hits[2] == hits[6] == (0, [])
+
+
+def test_languages_without_anything_learnt(spark):
+    texts = spark.createDataFrame([(1, PROSE, None), (2, None, "en")], "id int, text string, lang string")
+    for labelled in (texts, texts.limit(0)):
+        found = language.label_languages(texts, language.learn_languages(labelled)).collect()
+        assert [(r.id, r.lang_pred, r.score, r.lang_spans) for r in found] == [(1, "und", 0.0, []), (2, "und", 0.0, [])]
+
+
+def test_letters_and_their_marks(spark):
+    model = language.learn_languages(spark.createDataFrame([("हिन्दी में लिखा", "hi"), ("the cat", "en")], "text string, lang string"))
+    rows = spark.createDataFrame([("½ ² Ⅷ 12",), ("हिन्दी",)], "text string")
+    assert [(r.lang_pred, r.score) for r in language.label_languages(rows, model).collect()] == [("und", 0.0), ("hi", 1.0)]
+    assert language.WORD.findall("हिन्दी में") == ["हिन्दी", "में"]
+
+
+def test_page_ids_with_line_breaks(spark):
+    ids = ["a\r\nb: c", "50%25", "é ü", None]
+    rows = spark.createDataFrame([(i, "u", "same") for i in ids], "page_id string, url string, html string")
+    found = warc.read_archives(warc.write_archives(rows, fresh_path(spark, "warc"))).collect()
+    assert {(r.page_id, r.refers_to) for r in found} == {(i, None if i == "é ü" else "é ü") for i in ids}

@@ -5,7 +5,7 @@ import pytest
 import corpus_pipeline
 from skyledger.session import fresh_path
 
-COLUMNS = "doc_id bigint, text string, lang string, source string, n_chars bigint, score string, _row string"
+COLUMNS = "doc_id bigint, text string, lang string, source string, n_chars bigint, score string, _row string, strong string, linked string, place string, doc string"
 ITEM = "which planet has the longest day of all the planets that circle our sun"
 
 
@@ -15,7 +15,7 @@ def prose(seed, n=60):
 
 def stored(spark, documents):
     folder = fresh_path(spark, "corpus")
-    rows = [(i, t, "en", "web", len(t or ""), "a", "b") for i, t in documents]
+    rows = [(i, t, "en", "web", len(t or ""), *"abcdef") for i, t in documents]
     spark.createDataFrame(rows, COLUMNS).repartition(3).write.parquet(f"{folder}/documents.parquet")
     labels = [(i, int(100 <= i < 140)) for i, _ in documents if i is not None]
     spark.createDataFrame(labels, "doc_id bigint, toxic int").write.parquet(f"{folder}/labels.parquet")
@@ -51,6 +51,8 @@ def test_each_stage_decides_on_what_the_one_before_it_kept(spark):
     assert ids["secrets"] == ids["benchmark passages"]
     cleaned = next(r for r in kept["secrets"] if r.doc_id == 4)
     assert cleaned.text == prose(4) + " password = [secret]" and cleaned.n_chars == len(cleaned.text)
+    for name in ("toxicity", "near duplicates", "benchmark passages", "secrets"):
+        assert all(tuple(r)[5:] == tuple("abcdef") for r in kept[name])  # columns of the documents' own, whatever their names
     assert {r.doc_id for r in kept["packing"]} == {r.doc_id for r in kept["secrets"]}
 
 
