@@ -6,7 +6,7 @@ the last return the columns of ``documents``.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from skyledger.llm import decontaminate, near_duplicates, packing, secrets, toxicity
@@ -14,39 +14,46 @@ from skyledger.session import fresh_path
 from skyledger.sources.tables import read_table
 
 
+def whole(docs: DataFrame) -> Column:
+    """A document's columns as one value, so that no name clashes with what a stage adds."""
+    return F.struct(*(F.col(f"`{c}`") for c in docs.columns)).alias("doc")
+
+
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents that read as toxic, by a classifier learnt from the labelled ones among them."""
+    """Drop documents that read as toxic, by a classifier learnt from the labelled ones among them.
+
+    Texts that are null or empty stay, as do repeated rows.
+    """
     model = toxicity.learn_toxicity(docs, read_table(spark, sf_dir, "labels"))
-    scored = toxicity.score_toxicity(docs, model, score="_toxicity")
-    return scored.where("_toxicity < 0.5").select(*(F.col(f"`{c}`") for c in docs.columns))
+    return toxicity.score_toxicity(docs.select(whole(docs), "text"), model).where("score < 0.5").select("doc.*")
 
 
 def drop_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one document of each group of exact or near copies.
+    """Keep one document of each group of exact or near copies, that with the least place in the files.
 
     ``docs`` is read from files: a row is known by its file and its place there,
-    which stay the same however the files are split among executors.
+    which stay the same however the files are split among executors.  Each null
+    text stays.
     """
-    place = F.struct(F.xxhash64("_metadata.file_path").alias("file"), F.col("_metadata.row_index").alias("row"))
-    numbered = docs.withColumn("_row", place)
-    classes = near_duplicates.group_copies(numbered, "_row")
-    copies = classes.where("_row != class_id").select("_row")
-    return numbered.join(copies, "_row", "left_anti").select(*(F.col(f"`{c}`") for c in docs.columns))
+    place = F.struct(F.xxhash64("_metadata.file_path").alias("file"), F.col("_metadata.row_index").alias("row")).alias("place")
+    numbered = docs.select(whole(docs), "text", place)
+    classes = near_duplicates.group_copies(numbered, "place")
+    copies = classes.where("place != class_id").select("place")
+    return numbered.join(copies, "place", "left_anti").select("doc.*")
 
 
 def drop_benchmarks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents that hold a passage of a benchmark item."""
-    found = decontaminate.find_passages(docs.select(F.struct(*(F.col(f"`{c}`") for c in docs.columns)).alias("doc"), "text"),
-                                        read_table(spark, sf_dir, "benchmark"))
+    """Drop documents that hold a passage of a benchmark item; null and empty texts stay."""
+    found = decontaminate.find_passages(docs.select(whole(docs), "text"), read_table(spark, sf_dir, "benchmark"))
     return found.where("n_hit = 0").select("doc.*")
 
 
 def hide_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace credentials in the texts; every document stays."""
-    found = secrets.redact(secrets.find_secrets(docs))
-    if "n_chars" in docs.columns:
-        found = found.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
-    return found.select(*(F.col(f"`{c}`") for c in docs.columns))
+    """Replace credentials in the texts and bring ``n_chars`` up to date; every document stays."""
+    found = secrets.redact(secrets.find_secrets(docs.select(whole(docs), "text")))
+    changed = {"text": F.col("text"), "n_chars": F.length("text")}
+    return found.select(*((changed[c].cast(docs.schema[c].dataType) if c in changed else F.col(f"doc.`{c}`")).alias(c)
+                          for c in docs.columns))
 
 
 def pack_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
