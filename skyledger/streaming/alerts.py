@@ -89,7 +89,7 @@ def stream_alerts(spark: SparkSession, landing: str, folder: str, checkpoint: st
             "location_id", "last_updated_epoch", "fetched_at", "doc_id", "us_epa_index", "pm2_5",
             F.floor(F.col("last_updated_epoch") / DAY).alias("day"), number)
         write(landed, "readings")
-        readings = read_or_empty(spark, READING, f"{folder}/readings").where(F.col(BATCH) <= epoch)
+        readings = read_or_empty(spark, f"{folder}/readings", READING).where(F.col(BATCH) <= epoch)
         touched = readings.where(F.col(BATCH) == epoch).select(*PLACE_DAY).distinct()
         pieces = daily_pieces(readings.join(touched, PLACE_DAY, "left_semi"))
         write(touched.join(pieces, PLACE_DAY, "left").select("*", number), "pieces")  # a day may have lost its last piece
@@ -105,6 +105,6 @@ def read_alerts(spark: SparkSession, folder: str) -> DataFrame:
     NULL while it lasts.
     """
     latest = F.max_by(F.struct("first_epoch", "pieces"), BATCH).alias("_latest")
-    days = read_or_empty(spark, PIECES, f"{folder}/pieces").groupBy(*PLACE_DAY).agg(latest)
+    days = read_or_empty(spark, f"{folder}/pieces", PIECES).groupBy(*PLACE_DAY).agg(latest)
     return join_pieces(days.select(*PLACE_DAY, "_latest.*")).select("location_id", "started_epoch", "last_epoch", "cleared_epoch", "readings",
                                     "peak_us_epa_index", "peak_pm2_5")
