@@ -200,3 +200,28 @@ WHERE NOT EXISTS (FROM history h WHERE h.name IS NOT DISTINCT FROM c.name AND h.
                   AND h.lon IS NOT DISTINCT FROM c.lon AND h.tz_id IS NOT DISTINCT FROM c.tz_id
                   AND h.time_recorded = c.time_recorded)
 """
+
+REGULAR_HOURS = f"""
+WITH known AS (
+    SELECT name, lat, lon, tz_id, {_TIME} AS time_recorded, temp_c, humidity::DOUBLE AS humidity, pressure_mb, wind_kph
+    FROM ({CANONICAL_HOURS})),
+followed AS (
+    SELECT *, lead(known) OVER (PARTITION BY name, lat, lon, tz_id ORDER BY time_recorded) AS after FROM known)
+SELECT name, lat, lon, tz_id, time_recorded, false AS filled, temp_c, humidity, pressure_mb, wind_kph FROM known
+UNION ALL
+SELECT name, lat, lon, tz_id, moment, true, temp_c + (after.temp_c - temp_c) * part, humidity + (after.humidity - humidity) * part,
+       pressure_mb + (after.pressure_mb - pressure_mb) * part, wind_kph + (after.wind_kph - wind_kph) * part
+FROM (SELECT *, epoch(moment - time_recorded) / epoch(after.time_recorded - time_recorded) AS part
+      FROM (SELECT *, unnest(range(time_recorded + INTERVAL 1 HOUR, after.time_recorded, INTERVAL 1 HOUR)) AS moment
+            FROM followed WHERE after.time_recorded < time_recorded + INTERVAL 24 HOUR))
+"""
+
+CURRENT_STAR = f"""
+WITH stg_places AS (
+    SELECT name, lat, lon, tz_id, country FROM weather_daily
+    UNION SELECT location_name, lat, lon, tz_id, country FROM weather_data),
+districts AS ({DIM_DISTRICT.replace("weather_daily", "stg_places")})
+SELECT r.id, d.district_id, r.temperature_c, r.humidity, r.pressure_mb, r.wind_kph, r.condition_text, r.last_updated,
+       r.co, r.no2, r.o3, r.so2, r.pm2_5, r.pm10, r.us_epa_index, r.gb_defra_index
+FROM weather_data r JOIN districts d ON r.location_name = d.district AND r.lat = d.lat AND r.lon = d.lon AND r.tz_id = d.tz_id
+"""

@@ -19,7 +19,7 @@ from skyledger.operators import documents as docs_ops
 from skyledger.operators.dimensional import assign_serial_ids as number_batch
 from skyledger.operators.sinks import materialize_table as store_table
 from skyledger.operators.sinks import append_table, quarantine, replace_table
-from skyledger.plans import loads, reports, star
+from skyledger.plans import loads, reports, star, versions
 from skyledger.plans.weather import GENERIC_HOURLY_COLUMNS, RAW_HOURLY_COLUMNS
 from skyledger.session import ensure_database, fresh_name, fresh_path, shared_dir
 from skyledger.sources import csv as csv_source
@@ -135,6 +135,21 @@ def build_star(spark: SparkSession, data_dir: str) -> DataFrame:
     return loads.build_star(spark, raw_view, MODEL_DATABASE)
 
 
+def current_star(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fact table of current readings, stored with the dimensions it shares with the hourly star."""
+    return loads.build_current_star(spark, read_table(spark, data_dir, "weather_daily"),
+                                    read_table(spark, data_dir, "weather_data"), MODEL_DATABASE)
+
+
+def snapshot_places(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every version of the place each location reported, with its period of validity."""
+    checked = docs_ops.with_current_checks(read_table(spark, data_dir, "current_docs"))
+    readings = docs_ops.flatten_current(checked, air_quality=True, keep=["location_id", "fetched_at", "doc_id"])
+    table = _fresh_target(spark, "place_versions")
+    versions.update_place_versions(spark, readings, table)
+    return spark.table(table).drop("first_document", "last_document")
+
+
 def materialize_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """The country dimension stored twice into the model database: one copy remains."""
     ensure_database(spark, MODEL_DATABASE)

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from skyledger.plans import hours, reports, star
+from skyledger.plans import hours, reports, revisions, star
 from skyledger.sources.tables import read_table
 
 
@@ -133,3 +133,13 @@ def canonical_hours(spark: SparkSession, data_dir: str) -> DataFrame:
 def complete_hours(spark: SparkSession, data_dir: str) -> DataFrame:
     """Hourly series of every place from history, filled up with current readings."""
     return hours.complete_hours(_raw(spark, data_dir), _readings(spark, data_dir))
+
+
+def regular_hours(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Hourly series of every place with the missing hours of short gaps interpolated."""
+    return hours.regular_hours(_raw(spark, data_dir))
+
+
+def history_revisions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Hourly values that changed when a day was fetched again, before and after."""
+    return revisions.history_revisions(read_table(spark, data_dir, "history_docs"))

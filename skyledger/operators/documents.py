@@ -81,23 +81,25 @@ def validate_history(docs: DataFrame) -> DataFrame:
     return with_history_checks(docs).select("doc_id", "accepted", "reason", "hours")
 
 
-def explode_history(checked: DataFrame, keep: list[str] | None = None) -> DataFrame:
+def explode_history(checked: DataFrame, keep: list[str] | None = None, position: str | None = None) -> DataFrame:
     """One row per hour of the first forecast day of each accepted document.
 
     ``checked`` comes from :func:`with_history_checks`.  Output columns are
     ``keep`` (carried from the document row), the eight location fields and
     the 33 hourly fields in raw-table order; later forecast days and extra
-    keys are ignored, an empty hour array yields no rows.
+    keys are ignored, an empty hour array yields no rows.  ``position`` names a
+    further column for an hour's place in its array.
     """
     keep = keep or []
     doc = F.col(_DOC)
     loc = [_read(doc, ("location",), p, t).alias(n) for n, p, t in LOCATION_FIELDS]
     hour = F.col("_hour")
     per_hour = [_read(hour, (), p, t).alias(n) for n, p, t in HOUR_FIELDS]
+    place = [position] if position else []
     return (
         checked.where(F.col("accepted"))
-        .select(*keep, *loc, F.explode(F.col(_HOURS)).alias("_hour"))
-        .select(*keep, *[n for n, _, _ in LOCATION_FIELDS], *per_hour)
+        .select(*keep, *loc, F.posexplode(F.col(_HOURS)).alias(*place, "_hour") if place else F.explode(F.col(_HOURS)).alias("_hour"))
+        .select(*keep, *[n for n, _, _ in LOCATION_FIELDS], *per_hour, *place)
     )
 
 

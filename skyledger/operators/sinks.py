@@ -10,6 +10,7 @@ that an earlier run wrote is left to its owner.
 from __future__ import annotations
 
 import uuid
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -120,29 +121,52 @@ def insert_typed(spark: SparkSession, df: DataFrame, name: str,
     conform(df, schema, text_limits).write.mode("append").insertInto(name)
 
 
-def replace_table(spark: SparkSession, df: DataFrame, name: str) -> str | None:
-    """Full load: replace rows and schema of ``name`` with ``df``.
+def replace_tables(spark: SparkSession, models: dict[str, Callable[[dict[str, DataFrame]], DataFrame]]) -> dict[str, str]:
+    """Replace the rows and schemas of several tables together.
 
-    The new data is written under a temporary name first.  The old table is
-    then renamed aside; if the new one can't take its name, it gets it back.
-    Returns the old table's new name, None if there was none, for its owner to
-    drop.
+    ``models`` gives for each table a function that gets the new tables made so
+    far, by name, and returns its rows.  All are written under temporary names
+    first.  The old tables are then renamed aside; if any new one can't take its
+    name, they get theirs back.  Returns the old tables' new names, for their
+    owner to drop.
     """
-    db, _, table = name.rpartition(".")
     run = uuid.uuid4().hex[:8]
-    staging, aside = (f"{db + '.' if db else ''}_{table}_{kind}_{run}" for kind in ("new", "old"))
-    df.write.format("parquet").saveAsTable(staging)
-    replaced = table_exists(spark, name)
+
+    def other(name: str, kind: str) -> str:
+        db, _, table = name.rpartition(".")
+        return f"{db + '.' if db else ''}_{table}_{kind}_{run}"
+
+    aside: dict[str, str] = {}
+    placed: list[str] = []
     try:
-        if replaced:
-            spark.sql(f"ALTER TABLE {name} RENAME TO {aside}")
-        spark.sql(f"ALTER TABLE {staging} RENAME TO {name}")
+        made: dict[str, DataFrame] = {}
+        for name, build in models.items():
+            build(made).write.format("parquet").saveAsTable(other(name, "new"))
+            made[name] = spark.table(other(name, "new"))
+        for name in models:
+            if table_exists(spark, name):
+                spark.sql(f"ALTER TABLE {name} RENAME TO {other(name, 'old')}")
+                aside[name] = other(name, "old")
+            spark.sql(f"ALTER TABLE {other(name, 'new')} RENAME TO {name}")
+            placed.append(name)
     except Exception:
-        if replaced and table_exists(spark, aside):
-            spark.sql(f"ALTER TABLE {aside} RENAME TO {name}")
-        spark.sql(f"DROP TABLE IF EXISTS {staging}")
+        for name in placed:
+            spark.sql(f"ALTER TABLE {name} RENAME TO {other(name, 'new')}")
+        for name, old in aside.items():
+            spark.sql(f"ALTER TABLE {old} RENAME TO {name}")
+        for name in models:
+            spark.sql(f"DROP TABLE IF EXISTS {other(name, 'new')}")
         raise
-    return aside if replaced else None
+    return aside
+
+
+def replace_table(spark: SparkSession, df: DataFrame, name: str) -> str | None:
+    """Full load: replace rows and schema of ``name`` with ``df``, or leave it as it is if that fails.
+
+    Returns the old table's new name, None if there was none, for its owner to
+    drop.
+    """
+    return replace_tables(spark, {name: lambda made: df}).get(name)
 
 
 def materialize_view(spark: SparkSession, name: str, df: DataFrame | None = None,

@@ -17,10 +17,10 @@ from pyspark.sql import functions as F
 
 from skyledger.functions.json import json_has, json_path, with_parsed
 from skyledger.operators import documents as docs_ops
-from skyledger.operators.sinks import add_columns, append_table, materialize_table, quarantine, replace_table, table_exists
+from skyledger.operators.sinks import add_columns, append_table, materialize_table, quarantine, replace_table, replace_tables, table_exists
 from skyledger.plans import star
 from skyledger.plans.weather import GENERIC_HOURLY_COLUMNS, GENERIC_HOURLY_FIELDS, LOCATION_FIELDS, RAW_HOURLY_COLUMNS
-from skyledger.session import fresh_name
+from skyledger.session import ensure_database, fresh_name
 from skyledger.sources import csv as csv_source
 from skyledger.sources.fetch import fetch_history
 
@@ -166,8 +166,6 @@ def build_star(spark: SparkSession, raw_table: str, database: str = "transformed
     Each table is replaced whole (built under a temporary name, then swapped),
     and each later model reads the stored table of the one before it.
     """
-    from skyledger.session import ensure_database
-
     ensure_database(spark, database)
     view = f"{database}.stg_weather_data"
     spark.sql(f"CREATE OR REPLACE VIEW {view} AS {STAGING_SQL.format(raw=raw_table)}")
@@ -181,6 +179,24 @@ def build_star(spark: SparkSession, raw_table: str, database: str = "transformed
     return spark.table(f"{database}.fact_weather_data")
 
 
+def build_current_star(spark: SparkSession, raw: DataFrame, readings: DataFrame, database: str = "transformed") -> DataFrame:
+    """Rebuild the fact table of current readings and the dimensions that it shares with the hourly star.
+
+    The dimensions hold the places of both feeds under the keys they have in
+    either, so hourly facts keep theirs.  All three tables are replaced together
+    once all are complete.
+    """
+    ensure_database(spark, database)
+    countries, districts, facts = (f"{database}.{name}" for name in ("dim_country", "dim_district", "fact_current_readings"))
+    places = star.all_places(raw, readings)
+    replace_tables(spark, {
+        countries: lambda made: star.dim_country(places),
+        districts: lambda made: star.dim_district(places, made[countries]),
+        facts: lambda made: star.fact_current_readings(readings, made[districts]),
+    })
+    return spark.table(facts)
+
+
 def elt_weather(spark: SparkSession, locations: DataFrame, history_docs: DataFrame,
                 as_of: dt.date, raw_table: str, database: str = "transformed",
                 quarantine_path: str | None = None) -> DataFrame:

@@ -90,3 +90,20 @@ def star(raw: DataFrame, numbered: bool = True) -> dict[str, DataFrame]:
         "dim_district": districts,
         "fact_weather_data": (fact_weather_data if numbered else facts_without_ids)(stg, districts),
     }
+
+
+PLACE_COLUMNS = ["name", "lat", "lon", "tz_id", "country"]
+READING_MEASURES = ["temperature_c", "humidity", "pressure_mb", "wind_kph", "condition_text", "last_updated",
+                    "co", "no2", "o3", "so2", "pm2_5", "pm10", "us_epa_index", "gb_defra_index"]
+
+
+def all_places(raw: DataFrame, readings: DataFrame) -> DataFrame:
+    """The distinct places of hourly history and current readings together, as staging rows for the dimensions."""
+    reported = readings.withColumnRenamed("location_name", "name")
+    return distinct_members(raw, PLACE_COLUMNS).unionByName(distinct_members(reported, PLACE_COLUMNS)).distinct()
+
+
+def fact_current_readings(readings: DataFrame, districts: DataFrame) -> DataFrame:
+    """Each current reading per matching district, with its own id and measures, air quality included."""
+    on = [("location_name", "district"), ("lat", "lat"), ("lon", "lon"), ("tz_id", "tz_id")]
+    return lookup_key(readings, districts, on, "district_id").select("id", "district_id", *READING_MEASURES)
