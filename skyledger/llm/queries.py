@@ -52,7 +52,7 @@ def text_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Toxicity of each document; every fifth is held out from learning."""
     docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
     labels = read_table(spark, data_dir, "labels").select("doc_id", "toxic").where(_fold("doc_id", 5) != 0)
-    model = toxicity.learn_toxicity(docs, labels)
+    model = toxicity.learn_toxicity(docs.where(_fold("doc_id", 5) != 0), labels)
     score = F.col("score")
     held_out = F.coalesce(_fold("doc_id", 5) == 0, F.lit(False))
     return toxicity.score_toxicity(docs, model).select(

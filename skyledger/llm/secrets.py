@@ -4,9 +4,8 @@ Strong candidates carry their own evidence: a value assigned to a secret's
 name, an access key id, or a long run of hexadecimal digits.  Weak candidates
 (account names, endpoints, bare random-looking keys) are common in harmless
 text, so each is reported only where the parts that complete it lie close by.
-Closeness is an interval join inside the text: every part reaches into the
-blocks of text it touches and the ones beside them, and a weak part is linked
-when parts of the complementary kinds reach its own block.
+Closeness is an interval join inside the text: a weak part is linked when parts
+of the complementary kinds lie within a set number of characters of it.
 """
 
 from __future__ import annotations
@@ -28,12 +27,13 @@ ACCOUNT = (r"""(?i)(?<![a-z0-9])(?:user(?:_?name)?|login|account(?:_?id)?|client
 SCHEME = r"(?i)(?<![a-z0-9])(?:https?|jdbc:[a-z]+|s3a?|ftp|postgres(?:ql)?|mysql|mongodb|redis|amqp)://"
 ENDPOINT = SCHEME + r"""[^\s"'<>|]{4,}"""
 ENDPOINT_USER = f"({SCHEME})" + r"""[^\s"'<>|/?#]+@"""
-BARE_KEY = (r"(?<![A-Za-z0-9+/])(?=[A-Za-z0-9+/]{0,64}?[0-9])(?=[A-Za-z0-9+/]{0,64}?[A-Z])"
-            r"(?=[A-Za-z0-9+/]{0,64}?[g-z])[A-Za-z0-9+/]{32,}")
+BARE_KEY = (r"(?<![A-Za-z0-9+/])(?=[A-Za-z+/]*+[0-9])(?=[a-z0-9+/]*+[A-Z])(?=[A-Za-f0-9+/]*+[g-z])"
+            r"[A-Za-z0-9+/]{32,}")
 
 #: Order in which spans that start at the same place are listed.
 KINDS = ("assign", "access", "hex", "account", "endpoint", "key")
-BLOCK = 256
+REACH = 512  # characters between the parts of one credential, at most
+SECTION = 8192
 
 
 def _spans(text: Column, kind: str, pattern: str, *signs: str) -> Column:
@@ -45,20 +45,29 @@ def _spans(text: Column, kind: str, pattern: str, *signs: str) -> Column:
                                                  F.lit(kind).alias("kind"), s["end"].alias("end")))
 
 
-def _reach(parts: Column) -> Column:
-    """Blocks of text that the parts touch, and the blocks beside them."""
-    return F.array_distinct(F.flatten(F.transform(parts, lambda s: F.sequence(
-        F.floor(s["start"] / BLOCK) - 1, F.floor((s["end"] - 1) / BLOCK) + 1))))
+def _near(parts: Column, *kinds: Column) -> Column:
+    """The parts with a part of every one of the given kinds at most ``REACH`` characters away.
 
+    A part is only held against those that reach into its own sections of the
+    text.
+    """
+    def sections(others: Column) -> Column:
+        last = F.floor(F.coalesce(F.array_max(F.transform(parts, lambda s: s["end"])), F.lit(0)) / SECTION)
+        return F.transform(F.sequence(F.lit(0).cast("long"), last), lambda i: F.filter(others, lambda o: (
+            o["start"] <= (i + 1) * SECTION + REACH) & (o["end"] >= i * SECTION - REACH)))
+
+    def linked(found: Column, others: Column) -> Column:
+        def close(s: Column, placed: Column) -> Column:
+            first, last = (F.floor(s[edge] / SECTION).cast("int") for edge in ("start", "end"))
+            return F.exists(F.flatten(F.slice(placed, first + 1, last - first + 1)), lambda o: (
+                o["start"] <= s["end"] + REACH) & (o["end"] >= s["start"] - REACH))
+
+        return F.when((F.size(found) > 0) & (F.size(others) > 0), let(sections(others), lambda placed: F.filter(
+            found, lambda s: close(s, placed)))).otherwise(F.slice(found, 1, 0))
 
-def _near(parts: Column, *reaches: Column) -> Column:
-    """The parts whose first block is reached by every one of the given kinds."""
-    def linked(s: Column) -> Column:
-        test = F.lit(True)
-        for reach in reaches:
-            test = test & F.array_contains(reach, F.floor(s["start"] / BLOCK))
-        return test
-    return F.filter(parts, linked)
+    for others in kinds:
+        parts = linked(parts, others)
+    return parts
 
 
 def find_secrets(docs: DataFrame, text: str = "text") -> DataFrame:
@@ -83,12 +92,10 @@ def find_secrets(docs: DataFrame, text: str = "text") -> DataFrame:
         weak_parts, sure = parts["weak"], parts["strong"]
         accounts = F.concat(weak_parts["account"], F.filter(sure, lambda s: s["kind"] == "access"))
         secrets = F.concat(weak_parts["key"], F.filter(sure, lambda s: s["kind"] != "access"))
-        reach = F.struct(_reach(accounts).alias("account"), _reach(secrets).alias("secret"),
-                         _reach(F.concat(accounts, weak_parts["endpoint"])).alias("context"))
-        return let(reach, lambda r: F.sort_array(F.concat(
-            _near(weak_parts["account"], r["secret"]),
-            _near(weak_parts["endpoint"], r["account"], r["secret"]),
-            _near(weak_parts["key"], r["context"]))))
+        return F.sort_array(F.concat(
+            _near(weak_parts["account"], secrets),
+            _near(weak_parts["endpoint"], accounts, secrets),
+            _near(weak_parts["key"], F.concat(accounts, weak_parts["endpoint"]))))
 
     found = docs.select(*kept, F.struct(strong.alias("strong"), weak.alias("weak")).alias("_parts"))
     return found.select(*kept, F.sort_array("_parts.strong").alias("strong"),
