@@ -2,8 +2,7 @@
 
 Packing is a grouping genetic algorithm: a solution is a set of bins, and a
 child takes whole well-filled bins from one parent, drops the other parent's
-bins that hold the same pieces, and puts the pieces this displaces where they
-fit best.  Pieces are dealt into blocks of bounded size; several islands work
+bins that hold the same pieces, and packs the pieces this displaces by best fit.  Pieces are dealt into blocks of bounded size; several islands work
 on each block in separate tasks and pass their best solutions on between
 rounds.
 """
@@ -28,7 +27,7 @@ from skyledger.session import fresh_path
 
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 END_OF_TEXT = "<|endoftext|>"  # has the id after the last rank, and is recognised where a text spells it out
-ISLANDS, ROUNDS, GENERATIONS, POPULATION = 3, 2, 12, 6
+ISLANDS, ROUNDS, GENERATIONS, POPULATION = 3, 2, 4, 4
 BLOCK_PIECES = 8_000
 
 
@@ -142,12 +141,11 @@ def exact_fill(sizes: np.ndarray, capacity: int, rng: np.random.Generator) -> Bi
     return bins
 
 
-def best_fit(bins: Bins, loose: list[int], sizes: np.ndarray, capacity: int) -> Bins:
-    """Put loose pieces, largest first, into the bins they fill best, or into new ones."""
-    room = sorted((capacity - int(sizes[b].sum()), k) for k, b in enumerate(bins))
-    bins = [list(b) for b in bins]
-    for i in sorted(loose, key=lambda i: -sizes[i]):
-        size = int(sizes[i])
+def best_fit(pieces: list[int], sizes: np.ndarray, capacity: int) -> Bins:
+    """Put each piece, in the order given, into the bin that it fills best, or into a new one."""
+    room: list[tuple[int, int]] = []
+    bins: Bins = []
+    for i, size in zip(pieces, sizes[pieces].tolist()):
         at = bisect_left(room, (size, -1))
         if at == len(room):
             bins.append([])
@@ -159,41 +157,47 @@ def best_fit(bins: Bins, loose: list[int], sizes: np.ndarray, capacity: int) ->
     return bins
 
 
+def fills(bins: Bins, sizes: np.ndarray) -> np.ndarray:
+    """How much each bin holds."""
+    return np.bincount(np.repeat(np.arange(len(bins)), [len(b) for b in bins]), sizes[np.concatenate(bins)], len(bins))
+
+
 def cross(a: Bins, b: Bins, sizes: np.ndarray, capacity: int, rng: np.random.Generator) -> Bins:
-    """A child of two solutions: whole well-filled bins of ``b`` go into ``a``.
+    """A child of two solutions: half of the fullest bins of ``b`` go whole into ``a``.
 
-    Bins of ``a`` that hold the same pieces are dropped, and so are a few of
-    its emptiest, whose pieces then find better places.
+    Of ``a`` only its own fullest bins stay, unless they hold one of the same
+    pieces.  The pieces displaced by this are packed anew, each with those that
+    fit it best.
     """
-    full = [k for k in b if sizes[k].sum() >= 0.995 * capacity]
-    chosen = [full[i] for i in rng.permutation(len(full))[:max(1, len(full) // 4)]]
-    brought = {i for k in chosen for i in k}
-    emptiest = sorted(range(len(a)), key=lambda k: sizes[a[k]].sum())[:int(rng.integers(1, 8))]
-    kept, loose = [], []
-    for k, own in enumerate(a):
-        if k in emptiest or not brought.isdisjoint(own):
-            loose += [i for i in own if i not in brought]
-        else:
-            kept.append(own)
-    return best_fit(kept + chosen, loose, sizes, capacity)
+    full_a, full_b = (np.flatnonzero(f == f.max()) for f in (fills(a, sizes), fills(b, sizes)))
+    chosen = [b[k] for k in rng.permutation(full_b)[:-(-len(full_b) // 2)]]
+    brought = {i for own in chosen for i in own}
+    kept = chosen + [a[k] for k in full_a if brought.isdisjoint(a[k])]
+    displaced = np.ones(len(sizes), bool)
+    displaced[np.concatenate(kept)] = False
+    loose = np.flatnonzero(displaced)
+    return kept + [loose[own].tolist() for own in exact_fill(sizes[loose], capacity, rng)]
 
 
 def evolve(sizes: np.ndarray, capacity: int, pool: list[Bins], rng: np.random.Generator,
            generations: int = GENERATIONS, population: int = POPULATION) -> list[Bins]:
-    """Evolve solutions from ``pool`` and new ones; returns them best first."""
+    """Evolve solutions from ``pool``, or from packings in random order; returns them best first.
+
+    If they don't reach the least number of bins, a solution built without
+    parents joins them, so the best is never worse than that one.
+    """
     def worth(bins: Bins):
-        return len(bins), -sum(int(sizes[b].sum()) ** 2 for b in bins)
+        return len(bins), -(fills(bins, sizes) ** 2).sum()
 
-    pool = list(pool) or [exact_fill(sizes, capacity, rng)]
     bound = least_bins(sizes, capacity)
-    while len(pool) < population and min(map(len, pool)) > bound:
-        pool.append(exact_fill(sizes, capacity, rng))
-    pool.sort(key=worth)
+    pool = sorted(pool or [best_fit(rng.permutation(len(sizes)).tolist(), sizes, capacity) for _ in range(population)], key=worth)
     for _ in range(generations):
         if len(pool[0]) <= bound or len(pool) < 2:
             break
-        a, b = rng.permutation(len(pool))[:2]
-        pool = sorted([*pool, cross(pool[min(a, b)], pool[max(a, b)], sizes, capacity, rng)], key=worth)[:population]
+        a, b = sorted(rng.permutation(len(pool))[:2])
+        pool = sorted([*pool, cross(pool[a], pool[b], sizes, capacity, rng)], key=worth)[:population]
+    if len(pool[0]) > bound:
+        pool = sorted([*pool, exact_fill(sizes, capacity, rng)], key=worth)
     return pool
 
 
