@@ -106,6 +106,21 @@ def test_a_broken_connection_is_an_answer_to_retry(monkeypatch, error):
     assert fetch.HttpClient("http://weather.invalid", "k").get("current.json?q=a") == (fetch.NO_ANSWER, type(error).__name__)
 
 
+def test_a_large_round_is_asked_in_few_slices(spark):
+    wanted, calls = spark.range(60).select(F.col("id").cast("string").alias("query")), []
+
+    def ask(rows):
+        calls.append(rows.count())
+        return rows.withColumns({"status": F.lit(200), "body": F.lit("made up"), "fetched_at": F.current_timestamp()})
+
+    def judge(answers):
+        return answers.withColumns({"accepted": F.col("call") == 2, "reason": F.lit(None).cast("string")})
+
+    last = landing.land_answers(wanted, ask, judge, fresh_path(spark, "landing"), at_once=1).collect()
+    assert len(calls) == 2 * landing.MOST_SLICES and sum(calls) == 120
+    assert sorted(int(r.query) for r in last) == list(range(60)) and {(r.calls, r.accepted) for r in last} == {(2, True)}
+
+
 def test_last_answers_of_an_unknown_round(spark):
     wanted = spark.createDataFrame([("a",)], "query string")
     assert landing.last_answers(wanted, fresh_path(spark, "none")).count() == 0
