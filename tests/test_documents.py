@@ -57,6 +57,13 @@ def test_history_reasons_and_explode(spark):
     assert rows[0].condition_text == "Clear" and len(rows[0]) == 42
 
 
+def test_differing_hour_keys_come_from_one_pass(spark):
+    found = d.schema_drift(history_docs(spark))
+    # condition.code is read by nobody; documents 1, 5, 7 and 8 have hours, 7 lacks uv
+    assert {tuple(r) for r in found.collect()} == {("condition.code", "extra", 4), ("extra_key", "extra", 1), ("uv", "missing", 1)}
+    assert found._jdf.queryExecution().optimizedPlan().toString().count("Generate explode(array(") == 1
+
+
 def test_generic_flatten_names_paths_and_rejects_collisions(spark):
     recs = d.with_records(history_docs(spark), ("forecast", "forecastday", 0, "hour"), ["doc_id"])
     flat = d.normalize_records(recs, ["doc_id"])
