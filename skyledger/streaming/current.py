@@ -23,6 +23,7 @@ from skyledger.operators.dimensional import global_row_number
 from skyledger.operators.series import epoch_ntz, ntz_seconds
 from skyledger.operators.sinks import conform
 from skyledger.plans.weather import TEXT_LIMITS, WEATHER_DATA_DDL
+from skyledger.session import fresh_path
 
 LANDED_SCHEMA = "doc_id bigint, location_id bigint, fetched_at timestamp, status int, body string"
 BATCH = "_batch"
@@ -86,7 +87,9 @@ def store_readings(spark: SparkSession, rows: DataFrame, target: str, stream: st
     if start is None:
         own = (F.col(STREAM) == stream) & (F.col(BATCH) == batch)
         start = table.where(~own).agg(F.max("id")).first()[0] or 0
-    numbered = global_row_number(rows, order, name="id", offset=int(start))
+    found = fresh_path(spark, "readings")
+    rows.write.parquet(found)  # numbering goes through the rows several times: read the documents once
+    numbered = global_row_number(spark.read.schema(rows.schema).parquet(found), order, name="id", offset=int(start))
     stored = numbered.withColumns({STREAM: F.lit(stream), BATCH: F.lit(batch).cast("bigint")})
     _overwrite_batch(conform(stored.select(*(c for c in stored.columns if c in table.columns)), table.schema, TEXT_LIMITS), target)
     spark.catalog.refreshTable(target)  # batches write through a session of their own; this one may know replaced files
@@ -114,7 +117,8 @@ def stream_current(spark: SparkSession, landing: str, target: str, checkpoint: s
     largest: dict[int, int] = {}  # id after each batch of this run
 
     def write(batch: DataFrame, epoch: int) -> None:
-        flat, bad = _accepted(batch)
+        # a few large files hold few parts that can be read apart: deal the documents out before they are parsed
+        flat, bad = _accepted(batch.repartition(2 * spark.sparkContext.defaultParallelism))
         own = {STREAM: F.lit(stream), BATCH: F.lit(epoch).cast("bigint")}
         (bad.withColumns(own).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy(STREAM, BATCH).parquet(quarantine_path))

@@ -144,3 +144,19 @@ def test_a_stream_stopped_after_storing_a_batch_neither_loses_nor_repeats_rows(s
     assert {i: r for i, r in after.items() if r[0] == 0} == {i: r for i, r in before.items() if r[0] == 0}
     assert min(i for i, r in after.items() if r[0] > 0) > max(i for i, r in after.items() if r[0] == 0)
     assert [r.doc_id for r in spark.read.parquet(f"{folder}/rejects").collect()] == [9]
+
+
+def test_readings_are_worked_out_once(spark):
+    ensure_database(spark, "raw")
+    table, seen = f"raw.{fresh_name('once')}", spark.sparkContext.accumulator(0)
+    current.create_readings_table(spark, table)
+
+    @F.udf("double")
+    def temperature(i):
+        seen.add(1)
+        return float(i)
+
+    rows = spark.range(20).select(F.col("id").alias("localtime_epoch"), temperature("id").alias("temperature_c"))
+    current.store_readings(spark, rows, table, "once", 0, [F.col("localtime_epoch")])
+    assert {(r.id, r.temperature_c) for r in spark.table(table).collect()} == {(i + 1, float(i)) for i in range(20)}
+    assert seen.value == 20
