@@ -64,6 +64,13 @@ def test_differing_hour_keys_come_from_one_pass(spark):
     assert found._jdf.queryExecution().optimizedPlan().toString().count("Generate explode(array(") == 1
 
 
+def test_a_picked_document_moves_without_a_second_copy_of_its_hours(spark):
+    docs = history_docs(spark).withColumns({"request_date": F.lit("2026-04-16").cast("date"), "fetched_at": F.current_timestamp()})
+    picked = loads.latest_accepted(d.with_history_checks(docs))
+    assert not [f.name for f in picked.schema if f.dataType.typeName() == "array"]
+    assert d.explode_history(picked).count() == 1
+
+
 def test_generic_flatten_names_paths_and_rejects_collisions(spark):
     recs = d.with_records(history_docs(spark), ("forecast", "forecastday", 0, "hour"), ["doc_id"])
     flat = d.normalize_records(recs, ["doc_id"])
