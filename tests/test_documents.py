@@ -71,6 +71,11 @@ def test_a_picked_document_moves_without_a_second_copy_of_its_hours(spark):
     assert d.explode_history(picked).count() == 1
 
 
+def test_an_hour_is_not_searched_again_for_every_key(spark):
+    plan = d.explode_history(d.with_history_checks(history_docs(spark)))._jdf.queryExecution().optimizedPlan().toString()
+    assert "_hour#" in plan and "variant_get(_hour#" not in plan
+
+
 def test_generic_flatten_names_paths_and_rejects_collisions(spark):
     recs = d.with_records(history_docs(spark), ("forecast", "forecastday", 0, "hour"), ["doc_id"])
     flat = d.normalize_records(recs, ["doc_id"])
