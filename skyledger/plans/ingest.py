@@ -48,8 +48,7 @@ def ingest_history(spark: SparkSession, requests: DataFrame, ask: Table, landing
     wanted = known.select("query", "request_date").distinct()
     answers = land_answers(wanted, history, documents.with_history_checks, f"{landing}/{round_name}", tries, at_once)
     _set_aside(answers, quarantine_path, "history")
-    good = documents.with_history_checks(answers.where("accepted").drop("accepted", "reason"))
-    hours = documents.explode_history(good, keep=["query", "request_date"])
+    hours = documents.explode_history(documents.accepted_before(answers.where("accepted")), keep=["query", "request_date"])
     asked = known.select("location_id", "query", "request_date")
     stored = fresh_path(spark, "hours")
     hours.join(asked, ["query", "request_date"]).select("location_id", "request_date", *RAW_HOURLY_COLUMNS).write.parquet(stored)
@@ -73,7 +72,7 @@ def poll_current(spark: SparkSession, locations: DataFrame, ask: Table, landing:
     answers = land_answers(known.select("query", "aqi").distinct(), current, documents.with_current_checks,
                            f"{landing}/{round_name}", tries, at_once)
     _set_aside(answers, quarantine_path, "current")
-    good = documents.with_current_checks(answers.where("accepted").drop("accepted", "reason"))
+    good = documents.accepted_before(answers.where("accepted"))
     rows = documents.flatten_current(good, air_quality=True, keep=["query", "aqi"]).join(known, ["query", "aqi"]).drop("query", "aqi")
     create_readings_table(spark, target)
     order = [F.col(c).asc_nulls_last() for c in ("last_updated", "location_name", "location_id")]

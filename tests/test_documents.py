@@ -76,6 +76,26 @@ def test_an_hour_is_not_searched_again_for_every_key(spark):
     assert "_hour#" in plan and "variant_get(_hour#" not in plan
 
 
+def test_checks_make_no_copy_of_each_hour(spark):
+    plan = d.with_history_checks(history_docs(spark))._jdf.queryExecution().optimizedPlan().toString()
+    assert "forall(" in plan and "variant_get(lambda" not in plan and "ArrayType(VariantType" not in plan
+
+
+def test_location_is_read_once_for_all_hours(spark):
+    plan = d.explode_history(d.with_history_checks(history_docs(spark)))._jdf.queryExecution().optimizedPlan().toString()
+    above, _, below = plan.partition("Generate explode(try_variant_get(")
+    assert below and "$.location" not in above
+
+
+def test_explicit_nulls_differ_from_missing_keys_within_a_condition(spark):
+    # made-up documents for the test
+    conditions = [{"text": None, "icon": None}, {"text": "Clear"}, None, "Clear"]
+    rows = [(i, 200, json.dumps({"location": LOCATION, "forecast": {"forecastday": [{"hour": [_hour(0, condition=c)]}]}}))
+            for i, c in enumerate(conditions)]
+    checked = d.with_history_checks(spark.createDataFrame(rows, "doc_id long, status int, body string"))
+    assert {r.doc_id: r.reason for r in checked.collect()} == {0: None} | dict.fromkeys((1, 2, 3), "missing_hour_key")
+
+
 def test_generic_flatten_names_paths_and_rejects_collisions(spark):
     recs = d.with_records(history_docs(spark), ("forecast", "forecastday", 0, "hour"), ["doc_id"])
     flat = d.normalize_records(recs, ["doc_id"])

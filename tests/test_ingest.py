@@ -7,6 +7,7 @@ import urllib.request
 import pytest
 from pyspark.sql import functions as F
 
+from skyledger.operators import documents
 from skyledger.plans import ingest
 from skyledger.session import ensure_database, fresh_name, fresh_path
 from skyledger.sources import fetch, landing
@@ -77,6 +78,20 @@ def test_a_stopped_round_asks_only_for_what_is_missing(spark):
         assert run().count() == 18 and spark.table(f"{database}.weather_daily").count() == 18 and not calls
 
 
+def test_judged_answers_are_not_checked_again(spark, monkeypatch):
+    folder, database, rejects = fresh_path(spark, "landing"), fresh_name("star"), fresh_path(spark, "rejects")
+    check, checked = documents.with_history_checks, []
+
+    def counted(answers):
+        checked.append(answers.count())
+        return check(answers)
+
+    monkeypatch.setattr(documents, "with_history_checks", counted)
+    known = requests(spark).where("query <> 'Nowhere'")
+    assert ingest.ingest_history(spark, known, flaky(0), folder, database, "week", rejects).count() == 18
+    assert sum(checked) == 6  # two places on three days
+
+
 def test_a_polling_round_is_stored_once(spark):
     ensure_database(spark, "raw")
     places = spark.createDataFrame([(1, "a", True, True), (2, "a", True, True), (3, "a", False, True), (4, "b", None, True),
